@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytocohort.operators.distribution import exact_distribution
-from cytocohort.operators import boxstats, checks, cleaning, cohorts, master, merges, normalize, ranktest
+from cytocohort.operators import boxstats, checks, cleaning, cohorts, master, merges, normalize, predictor, ranktest
 from cytocohort.plans import analysis, loading
 from cytocohort.schema import SHARE_COLUMNS
 from cytocohort.session import workspace
 from cytocohort.sources.exports import export_lines
 from cytocohort.sources.files import is_complete
+from cytocohort.streaming import CountFeedStream, LineStream, SubjectUpdateStream
 from cytocohort.sources.tables import read_table, read_trial_tables, scan_counts, table_path
 
 
@@ -364,3 +365,57 @@ def subject_update_conflicts(spark, d):
 def analysis_outputs(spark, d):
     return analysis.analysis_outputs(spark, *tables(spark, d), workspace(spark, "analysis-outputs"))
 
+
+
+# ---- streams ------------------------------------------------------------------------------------
+
+def table_stream(spark, d, name, **options):
+    """A table of the folder read as a file stream; each new file is a new arrival."""
+    schema = read_table(spark, table_path(d, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.parquet(d)
+
+
+def _count_stream(spark, d):
+    subjects, samples, counts = tables(spark, d)
+    job = CountFeedStream(spark, workspace(spark, "count-feed-stream"), samples)
+    job.run(table_stream(spark, d, "count_feed"))
+    return subjects, samples, job.merged(counts)
+
+
+def stream_count_feed(spark, d):
+    return _count_stream(spark, d)[2]
+
+
+def stream_frequencies(spark, d):
+    subjects, samples, counts = _count_stream(spark, d)
+    return master.frequency_table(master.shares(subjects, samples, counts), sort=False)
+
+
+def stream_responder_stats(spark, d):
+    subjects, samples, counts = _count_stream(spark, d)
+    updates = SubjectUpdateStream(spark, workspace(spark, "subject-update-stream"))
+    updates.run(table_stream(spark, d, "subject_updates"))
+    merged = updates.merged(subjects)
+    return ranktest.responder_stats(cohorts.response_filter(analysis.cohort_rows(merged, samples, counts)))
+
+
+def stream_load_rows(spark, d):
+    job = LineStream(spark, workspace(spark, "line-stream"))
+    job.run(export_lines_stream(spark, d))
+    return job.current()[1]
+
+
+def export_lines_stream(spark, d):
+    raw = table_stream(spark, d, "trial_rows")
+    return export_lines(raw)
+
+
+# ---- response prediction ------------------------------------------------------------------------
+
+def response_predictor(spark, d):
+    subjects, samples, counts = tables(spark, d)
+    base = cohorts.response_filter(analysis.baseline_rows(subjects, samples, counts))
+    return predictor.response_predictions(predictor.subject_features(base))
