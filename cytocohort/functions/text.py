@@ -43,8 +43,8 @@ def parse_int(c: Column | str) -> Column:
 
 def int_is_valid(c: Column | str, allow_blank: bool = True) -> Column:
     """Whether the field parses: blank is valid only when ``allow_blank`` is set."""
-    t = clean(c)
+    t = strip(c)
     parsed = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
     if allow_blank:
-        return t.isNull() | parsed.isNotNull()
+        return t.isNull() | (t == F.lit("")) | parsed.isNotNull()
     return parsed.isNotNull()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.operators.ranks import ROWS_PER_BUCKET, by_arm, order_statistics, value_ranks
+from cytocohort.operators.ranks import ROWS_PER_BUCKET, by_arm, order_statistics, value_counts, value_ranks
 from cytocohort.operators.ranktest import tested
 from cytocohort.schema import ARMS, POPULATIONS
 
@@ -22,7 +22,9 @@ def box_stats(obs: DataFrame, groups: list[str] | None = None, populations=POPUL
     """One row per (groups, population, response) with at least one non-NULL value."""
     keys = [*(groups or []), "population"]
     obs = tested(obs, populations).filter(F.col("response").isin(*arms))
-    per_arm = by_arm(value_ranks(obs, keys, arms=arms, rows_per_bucket=rows_per_bucket), keys, arms)
+    counts = value_counts(obs, keys, arms=arms).checkpoint()
+    ranked = value_ranks(counts, keys, rows_per_bucket=rows_per_bucket).checkpoint()
+    per_arm = by_arm(ranked, keys, arms)
     q = order_statistics(per_arm, keys, QUARTILES)
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("*", (F.col("q1") - F.lit(1.5) * iqr).alias("_flo"),

@@ -13,6 +13,9 @@ task. Instead:
 3. a window partitioned by (group, bucket) gives running counts inside a bucket,
    and a window over the small per-bucket totals gives each bucket's offset.
 
+Callers checkpoint the value counts and the ranks, so the observations are read
+once and the ranking runs once, however many statistics are taken from them.
+
 Buckets only balance the work; the counts are exact for any bucketing.
 """
 
@@ -32,20 +35,24 @@ MAX_BUCKETS = 4096
 
 def value_counts(obs: DataFrame, groups: list[str], value: str = "percentage",
                  arm: str = "response", arms: tuple[str, str] = ARMS) -> DataFrame:
-    """One row per group and distinct non-NULL value, with the count of each arm (a, b)."""
+    """One row per group and distinct value (NULL included) with the count of each arm (a, b).
+
+    This is the only pass over the observations; everything downstream reads it.
+    """
     return (
-        obs.filter(F.col(value).isNotNull())
-        .groupBy(*groups, F.col(value).alias("v"))
+        obs.groupBy(*groups, F.col(value).alias("v"))
         .agg(F.count_if(F.col(arm) == F.lit(arms[0])).alias("a"),
              F.count_if(F.col(arm) == F.lit(arms[1])).alias("b"))
     )
 
 
-def value_ranks(obs: DataFrame, groups: list[str], value: str = "percentage", arm: str = "response",
-                arms: tuple[str, str] = ARMS, rows_per_bucket: int = ROWS_PER_BUCKET,
+def value_ranks(counts: DataFrame, groups: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
                 max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Distinct values with arm counts (a, b) and the counts strictly below (a_before, b_before)."""
-    d = value_counts(obs, groups, value, arm, arms)
+    """Distinct non-NULL values with arm counts (a, b) and the counts strictly below (a_before, b_before).
+
+    ``counts`` is the output of ``value_counts``.
+    """
+    d = counts.filter(F.col("v").isNotNull())
     bounds = d.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_nd"),
         F.percentile_approx("v", 0.001, 1000).alias("_lo"),
@@ -63,12 +70,16 @@ def value_ranks(obs: DataFrame, groups: list[str], value: str = "percentage", ar
         *groups, "v", "a", "b", bucket.alias("_bucket"))
 
     inside = Window.partitionBy(*groups, "_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_all = Window.partitionBy(*groups, "_bucket")
     local = db.select(
         "*",
         F.coalesce(F.sum("a").over(inside), F.lit(0)).alias("_a_in"),
         F.coalesce(F.sum("b").over(inside), F.lit(0)).alias("_b_in"),
+        F.sum("a").over(bucket_all).alias("_sa"),
+        F.sum("b").over(bucket_all).alias("_sb"),
     )
-    totals = db.groupBy(*groups, "_bucket").agg(F.sum("a").alias("_sa"), F.sum("b").alias("_sb"))
+    # One row per bucket: small, bounded by groups x max_buckets.
+    totals = local.groupBy(*groups, "_bucket").agg(F.first("_sa").alias("_sa"), F.first("_sb").alias("_sb"))
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups, "_bucket",

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cytocohort.functions.numeric import erfc, round_half_even
 from cytocohort.operators.exact import MAX_SMALL_ARM, exact_p_series
-from cytocohort.operators.ranks import ROWS_PER_BUCKET, by_arm, order_statistics, value_ranks
+from cytocohort.operators.ranks import ROWS_PER_BUCKET, by_arm, order_statistics, value_counts, value_ranks
 from cytocohort.schema import ALPHA, ARMS, POPULATIONS, STATS_COLUMNS
 
 exact_p_udf = F.pandas_udf(exact_p_series, T.DoubleType())
@@ -31,11 +31,15 @@ def tested(obs: DataFrame, populations=POPULATIONS) -> DataFrame:
 
 def arm_sizes(obs: DataFrame, groups: list[str], arms: tuple[str, str] = ARMS) -> DataFrame:
     """Rows per arm (NULL percentages included); groups with an empty arm are dropped."""
+    return sizes_from_counts(value_counts(obs, groups, arms=arms), groups)
+
+
+def sizes_from_counts(counts: DataFrame, groups: list[str]) -> DataFrame:
+    """Arm sizes and the number of NULL observations, from per-value arm counts."""
     return (
-        obs.groupBy(*groups)
-        .agg(F.count_if(F.col("response") == F.lit(arms[0])).alias("n_responders"),
-             F.count_if(F.col("response") == F.lit(arms[1])).alias("n_non_responders"),
-             F.count_if(F.col("percentage").isNull()).alias("n_null"))
+        counts.groupBy(*groups)
+        .agg(F.sum("a").alias("n_responders"), F.sum("b").alias("n_non_responders"),
+             F.sum(F.when(F.col("v").isNull(), F.col("a") + F.col("b")).otherwise(F.lit(0))).alias("n_null"))
         .filter((F.col("n_responders") > 0) & (F.col("n_non_responders") > 0))
     )
 
@@ -77,8 +81,9 @@ def asymptotic(n1: Column, n2: Column, u: Column, ties: Column) -> tuple[Column,
 def comparison(obs: DataFrame, groups: list[str], arms: tuple[str, str] = ARMS,
                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Unrounded comparison per group: sizes, medians, U, T, z, both p-values, and the method."""
-    sizes = arm_sizes(obs, groups, arms)
-    ranked = value_ranks(obs, groups, arms=arms, rows_per_bucket=rows_per_bucket)
+    counts = value_counts(obs, groups, arms=arms).checkpoint()
+    sizes = sizes_from_counts(counts, groups)
+    ranked = value_ranks(counts, groups, rows_per_bucket=rows_per_bucket).checkpoint()
     sums = rank_sums(ranked, groups)
     meds = arm_medians(ranked, groups, arms)
     out = sizes.join(sums, groups, "left").join(meds, groups, "left")

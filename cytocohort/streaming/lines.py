@@ -44,7 +44,8 @@ class LineStream:
         return loaded_tables(reasoned, self.populations), quarantine_rows(reasoned)
 
     def publish(self) -> Store:
-        tables, quarantine = self.current()
+        reasoned = with_reasons(self.lines(), self.populations).checkpoint(eager=True)
+        tables, quarantine = loaded_tables(reasoned, self.populations), quarantine_rows(reasoned)
         store = Store(self.spark, f"{self.root}/store")
         store.write({**tables, "quarantine": quarantine})
         return store

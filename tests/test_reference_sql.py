@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_same, duck
@@ -14,10 +16,14 @@ ORDERED = {"frequency_table", "population_list", "samples_by_project", "subjects
 BATCH = sorted(n for n in BY_QUERY if hasattr(queries, n))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BATCH)
-def test_matches_reference(spark, sf001, name):
-    df = getattr(queries, name)(spark, sf001)
+def test_matches_reference(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
+    df = getattr(queries, name)(spark, tables_dir)
     got = df.collect()
-    want = duck(sf001).sql(BY_QUERY[name])
+    want = duck(tables_dir).sql(BY_QUERY[name])
     assert df.columns == [c for c in want.columns], f"columns differ: {df.columns} vs {want.columns}"
     assert_same(got, want.fetchall(), ordered=name in ORDERED)
