@@ -32,7 +32,8 @@ def analysis_outputs(spark: SparkSession, subjects: DataFrame, samples: DataFram
     """Write the five analysis outputs as CSV with headers and report the rows of each."""
     out_dir = out_dir.rstrip("/")
     all_rows = master.shares(subjects, samples, counts)
-    responders = cohorts.response_filter(cohort_rows(subjects, samples, counts))
+    # The responder rows feed three outputs; they are computed once.
+    responders = cohorts.response_filter(cohort_rows(subjects, samples, counts)).checkpoint()
     box = boxstats.box_stats(responders)
     base = cohorts.baseline_samples(baseline_rows(subjects, samples, counts))
     frames = {
@@ -55,12 +56,14 @@ _MASTER_CACHE: dict[tuple[str, str], DataFrame] = {}
 
 
 def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame | None = None,
-                     build_root: str | None = None) -> DataFrame:
-    """Master rows with totals and shares, computed once per session and kept in memory.
+                     build_root: str | None = None, cache_root: str | None = None) -> DataFrame:
+    """Master rows with totals and shares, computed once per session.
 
     The stored tables are read from ``tables_root``. When one is absent, the store
     is built from the ``exports`` lines into ``build_root`` first; a rejected load,
-    or no exports, is an error.
+    or no exports, is an error. With ``cache_root`` the master is written there
+    once as Parquet, so later dashboard queries prune columns and push filters
+    into that scan; without it the master is persisted on the executors.
     """
     names = ("trial_subjects", "trial_samples", "trial_counts")
     if all(is_complete(spark, table_path(tables_root, n)) for n in names):
@@ -82,6 +85,11 @@ def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame |
             return tuple(store.read(n) for n in STORE_TABLES)
     cached = _MASTER_CACHE.get(key)
     if cached is None:
-        cached = master.shares(*loader()).persist(StorageLevel.MEMORY_AND_DISK)
+        shares = master.shares(*loader())
+        if cache_root:
+            shares.write.mode("errorifexists").parquet(f"{cache_root}/master")
+            cached = spark.read.parquet(f"{cache_root}/master")
+        else:
+            cached = shares.persist(StorageLevel.MEMORY_AND_DISK)
         _MASTER_CACHE[key] = cached
     return cached

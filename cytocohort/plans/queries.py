@@ -183,7 +183,8 @@ def distinct_samples(spark, d):
 
 def dashboard_master(spark, d):
     exports = lines(spark, d) if _has(spark, d, "trial_rows") else None
-    return analysis.dashboard_master(spark, d, exports, workspace(spark, "dashboard-store")).select(*SHARE_COLUMNS)
+    return analysis.dashboard_master(spark, d, exports, workspace(spark, "dashboard-store"),
+                                     workspace(spark, "dashboard-master")).select(*SHARE_COLUMNS)
 
 
 def _has(spark, d, name):
