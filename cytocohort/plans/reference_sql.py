@@ -459,7 +459,7 @@ merged_counts AS (
 MERGE_SUBJECT_UPDATES = f"WITH {_SUBJECT_MERGE} SELECT * FROM merged_subjects"
 
 SUBJECT_UPDATE_CONFLICTS = f"""WITH {_SUBJECT_MERGE}
-SELECT v.subject_id, v.updated_at, v.n_versions,
+SELECT v.subject_id, v.updated_at AT TIME ZONE 'UTC' AS updated_at, v.n_versions,
        EXISTS (SELECT 1 FROM trial_subjects s WHERE s.subject_id = v.subject_id) AS in_store
 FROM versions v WHERE v.n_versions > 1
 """
@@ -467,13 +467,17 @@ FROM versions v WHERE v.n_versions > 1
 MERGE_COUNT_FEED = f"WITH {_COUNT_MERGE} SELECT * FROM merged_counts"
 
 COUNT_FEED_REJECTS = f"""WITH {_COUNT_MERGE}
-SELECT sample_id, population, count, reported_at, received_at, 'null_count' AS reason FROM feed WHERE count IS NULL
-UNION ALL
-SELECT sample_id, population, count, reported_at, received_at, 'unknown_sample' FROM feed f
-WHERE NOT EXISTS (SELECT 1 FROM trial_samples s WHERE s.sample_id = f.sample_id)
-UNION ALL
-SELECT u.sample_id, u.population, u.count, u.reported_at, u.received_at, 'same_time_conflict'
-FROM usable u JOIN at_latest a USING (sample_id, population, reported_at) WHERE a.n_counts > 1
+SELECT sample_id, population, count, reported_at AT TIME ZONE 'UTC' AS reported_at,
+       received_at AT TIME ZONE 'UTC' AS received_at, reason FROM (
+  SELECT sample_id, population, count, reported_at, received_at, 'null_count' AS reason FROM feed
+  WHERE count IS NULL
+  UNION ALL
+  SELECT sample_id, population, count, reported_at, received_at, 'unknown_sample' FROM feed f
+  WHERE NOT EXISTS (SELECT 1 FROM trial_samples s WHERE s.sample_id = f.sample_id)
+  UNION ALL
+  SELECT u.sample_id, u.population, u.count, u.reported_at, u.received_at, 'same_time_conflict'
+  FROM usable u JOIN at_latest a USING (sample_id, population, reported_at) WHERE a.n_counts > 1
+)
 """
 
 SUBSET_SUMMARY_CURRENT = _summary(
