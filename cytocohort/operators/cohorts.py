@@ -67,31 +67,25 @@ SECTIONS = ("total_samples", "samples_by_project", "subjects_by_response", "subj
 def subset_summary(samples: DataFrame) -> DataFrame:
     """The baseline total and three breakdowns as one (section, group_value, n) table.
 
-    Project counts samples, while response and sex count subjects. Each sample
-    row carries its subject's attributes, so every section is a distinct count
-    over the baseline samples, computed in one pass with grouping sets.
+    Project counts samples, while response and sex count subjects. The input holds
+    one row per baseline sample, so sample counts are plain row counts; subjects
+    are collapsed once and counted per response and per sex with grouping sets.
     """
-    rows = samples.select("sample", "subject", "project", "response", "sex")
-    g = (
-        rows.groupingSets([[], ["project"], ["response"], ["sex"]], "project", "response", "sex")
-        .agg(F.grouping_id().alias("_gid"), F.count_distinct("sample").alias("_ns"),
-             F.count_distinct("subject").alias("_nj"))
+    by_sample = (
+        samples.groupingSets([[], ["project"]], "project")
+        .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"))
+        .select(F.when(F.col("_gid") == 1, F.lit("total_samples")).otherwise(F.lit("samples_by_project"))
+                .alias("section"), F.col("project").alias("group_value"), "n")
     )
-    # grouping_id bits, highest first: project, response, sex (1 = aggregated away).
-    section = (
-        F.when(F.col("_gid") == 7, F.lit("total_samples"))
-        .when(F.col("_gid") == 3, F.lit("samples_by_project"))
-        .when(F.col("_gid") == 5, F.lit("subjects_by_response"))
-        .otherwise(F.lit("subjects_by_sex"))
+    by_subject = (
+        baseline_subjects(samples).groupingSets([["response"], ["sex"]], "response", "sex")
+        .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"))
+        .select(F.when(F.col("_gid") == 1, F.lit("subjects_by_response")).otherwise(F.lit("subjects_by_sex"))
+                .alias("section"),
+                F.when(F.col("_gid") == 1, F.col("response")).otherwise(F.col("sex")).alias("group_value"), "n")
     )
-    value = (
-        F.when(F.col("_gid") == 3, F.col("project"))
-        .when(F.col("_gid") == 5, F.col("response"))
-        .when(F.col("_gid") == 6, F.col("sex"))
-    )
-    n = F.when(F.col("_gid").isin(3, 7), F.col("_ns")).otherwise(F.col("_nj"))
-    out = g.select(section.alias("section"), value.alias("group_value"), n.cast("bigint").alias("n"))
-    out = out.filter((F.col("section") == "total_samples") | F.col("group_value").isNotNull())
+    out = by_sample.unionByName(by_subject).filter(
+        (F.col("section") == "total_samples") | F.col("group_value").isNotNull())
     order = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), F.col("section"))
     return out.orderBy(order, "group_value")
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytocohort.operators.distribution import exact_distribution
-from cytocohort.operators import boxstats, checks, cleaning, cohorts, master, merges, normalize, predictor, ranktest
+from cytocohort.operators import (
+    boxstats, checks, cleaning, cohorts, longitudinal, master, merges, normalize, predictor, ranktest,
+)
 from cytocohort.plans import analysis, loading
 from cytocohort.schema import SHARE_COLUMNS
 from cytocohort.session import workspace
@@ -420,3 +422,20 @@ def response_predictor(spark, d):
     subjects, samples, counts = tables(spark, d)
     base = cohorts.response_filter(analysis.baseline_rows(subjects, samples, counts))
     return predictor.response_predictions(predictor.subject_features(base))
+
+
+# ---- changes over treatment ---------------------------------------------------------------------
+
+def cohort_sizes_by_project(spark, d):
+    return longitudinal.cohort_sizes_by_project(_cohort(spark, d))
+
+
+def share_change_from_baseline(spark, d):
+    return longitudinal.share_change_from_baseline(_cohort(spark, d))
+
+
+def responder_change_stats(spark, d):
+    changes = longitudinal.share_change_from_baseline(_responders(spark, d))
+    obs = changes.select("subject", "population", "time_from_treatment_start", "response",
+                         F.col("change").alias("percentage"))
+    return ranktest.responder_stats(obs, ["time_from_treatment_start"])

@@ -421,6 +421,39 @@ SELECT o.population, o.response, o.sample, o.percentage FROM obs o JOIN box b US
 WHERE o.percentage < b.whisker_low OR o.percentage > b.whisker_high
 """
 
+COHORT_SIZES_BY_PROJECT = f"""WITH {_MASTER},
+cohort_samples AS (SELECT DISTINCT sample, subject, project, response FROM cohort)
+SELECT project, count(*) AS n_samples, count(DISTINCT subject) AS n_subjects,
+       count(*) FILTER (WHERE response = 'yes') AS n_responder_samples,
+       count(*) FILTER (WHERE response = 'no') AS n_non_responder_samples
+FROM cohort_samples WHERE project IS NOT NULL GROUP BY project ORDER BY project
+"""
+
+SHARE_CHANGE_FROM_BASELINE = f"""WITH {_MASTER},
+per_time AS (
+  SELECT subject, population, time_from_treatment_start, avg(percentage) AS pct, any_value(response) AS response
+  FROM cohort WHERE percentage IS NOT NULL AND time_from_treatment_start IS NOT NULL
+  GROUP BY subject, population, time_from_treatment_start
+)
+SELECT l.subject, l.population, l.time_from_treatment_start, l.response, b.pct AS baseline_pct, l.pct,
+       l.pct - b.pct AS change
+FROM per_time l JOIN per_time b ON l.subject = b.subject AND l.population = b.population
+WHERE b.time_from_treatment_start = 0 AND l.time_from_treatment_start <> 0
+"""
+
+ANALYSIS_OUTPUTS = _box(_MASTER, False) + f"""
+SELECT 'frequency_table' AS output_name, (SELECT count(*) FROM shares) AS n_rows
+UNION ALL SELECT 'responder_stats', (SELECT count(*) FROM (
+  SELECT population FROM responders WHERE population IN ({_POP_LIST}) GROUP BY population
+  HAVING count(*) FILTER (WHERE response = 'yes') > 0 AND count(*) FILTER (WHERE response = 'no') > 0))
+UNION ALL SELECT 'box_stats', (SELECT count(*) FROM box)
+UNION ALL SELECT 'box_outliers', (SELECT count(*) FROM obs o JOIN box b USING (population, response)
+  WHERE o.percentage < b.whisker_low OR o.percentage > b.whisker_high)
+UNION ALL SELECT 'subset_summary', (SELECT 1 + count(DISTINCT project) FILTER (WHERE project IS NOT NULL)
+  FROM baseline_samples)
+  + (SELECT count(DISTINCT response) + count(DISTINCT sex) FROM baseline_subjects)
+"""
+
 # Newest update per subject; a time carrying several distinct rows is a conflict.
 _SUBJECT_MERGE = """
 upd AS (SELECT DISTINCT subject_id, project, condition, age, sex, treatment, response, updated_at FROM subject_updates),
@@ -544,4 +577,7 @@ BY_QUERY = {
     "stream_count_feed": STREAM_COUNT_FEED,
     "stream_frequencies": STREAM_FREQUENCIES,
     "stream_load_rows": STREAM_LOAD_ROWS,
+    "analysis_outputs": ANALYSIS_OUTPUTS,
+    "cohort_sizes_by_project": COHORT_SIZES_BY_PROJECT,
+    "share_change_from_baseline": SHARE_CHANGE_FROM_BASELINE,
 }

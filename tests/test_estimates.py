@@ -95,3 +95,21 @@ def test_predictor_matches_independent_fit(spark, sf001):
     assert {r.split for r in rows} == {"train", "test"}
     auc = predictor.held_out_auc(predictor.response_predictions(feats))
     assert 0.0 <= auc <= 1.0
+
+
+def test_responder_change_stats_match_direct_counts(spark, sf001):
+    changes = queries.share_change_from_baseline(spark, sf001).filter(F.col("response").isin("yes", "no"))
+    groups = {}
+    for r in changes.collect():
+        if r.population in POPULATIONS:
+            groups.setdefault((r.time_from_treatment_start, r.population), {"yes": [], "no": []})[r.response].append(
+                r.change)
+    rows = queries.responder_change_stats(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        g = groups[(r.time_from_treatment_start, r.population)]
+        yes, no = g["yes"], g["no"]
+        assert (r.n_responders, r.n_non_responders) == (len(yes), len(no))
+        u = sum((y > x) + 0.5 * (y == x) for y in yes for x in no)
+        assert r.u_statistic == round(u, 1)
+        assert r.median_responder_pct == pytest.approx(float(np.median(yes)), abs=6e-4)
