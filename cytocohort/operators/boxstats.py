@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.operators.ranks import ROWS_PER_BUCKET, by_arm, order_statistics, value_counts, value_ranks
+from cytocohort.operators.ranks import by_arm, order_statistics, value_counts, value_ranks
 from cytocohort.operators.ranktest import tested
 from cytocohort.schema import ARMS, POPULATIONS
+from cytocohort.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def box_stats(obs: DataFrame, groups: list[str] | None = None, populations=POPULATIONS,
-              arms: tuple[str, str] = ARMS, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              arms: tuple[str, str] = ARMS, partitions: int | None = None) -> DataFrame:
     """One row per (groups, population, response) with at least one non-NULL value."""
     keys = [*(groups or []), "population"]
     obs = tested(obs, populations).filter(F.col("response").isin(*arms))
-    counts = value_counts(obs, keys, arms=arms).checkpoint()
-    ranked = value_ranks(counts, keys, rows_per_bucket=rows_per_bucket).checkpoint()
+    counts = materialize(value_counts(obs, keys, arms=arms), "value-counts")
+    ranked = materialize(value_ranks(counts, keys, partitions=partitions), "value-ranks")
     per_arm = by_arm(ranked, keys, arms)
     q = order_statistics(per_arm, keys, QUARTILES)
     iqr = F.col("q3") - F.col("q1")

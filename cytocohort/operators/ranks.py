@@ -7,16 +7,15 @@ task. Instead:
 
 1. observations are reduced to one row per (group, distinct value) with the
    count of each arm, which aggregates partially before the shuffle;
-2. each group's values are cut into order-preserving buckets, fixed-width between
-   the group's approximate 0.1% and 99.9% quantiles, as many as the group's
-   distinct-value count calls for;
-3. a window partitioned by (group, bucket) gives running counts inside a bucket,
-   and a window over the small per-bucket totals gives each bucket's offset.
-
-Callers checkpoint the value counts and the ranks, so the observations are read
+2. the distinct values are range-partitioned on (group, value), with bounds taken
+   from a sample, so every partition holds a balanced, contiguous slice and a
+   large group spreads over many partitions;
+3. a window over (partition, group) gives running counts inside each slice, and a
+   window over the small per-slice totals gives each slice's offset.
+
+Slices only balance the work; the counts are exact for any partitioning.
+Callers write the value counts and the ranks once to the checkpoint folder, so the observations are read
 once and the ranking runs once, however many statistics are taken from them.
-
-Buckets only balance the work; the counts are exact for any bucketing.
 """
 
 from __future__ import annotations
@@ -27,12 +26,6 @@ from pyspark.sql.window import Window
 
 from cytocohort.schema import ARMS
 
-# Distinct values per bucket task; a group smaller than this stays in one bucket.
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets per group, which bounds the per-bucket offset table.
-MAX_BUCKETS = 4096
-
-
 def value_counts(obs: DataFrame, groups: list[str], value: str = "percentage",
                  arm: str = "response", arms: tuple[str, str] = ARMS) -> DataFrame:
     """One row per group and distinct value (NULL included) with the count of each arm (a, b).
@@ -46,47 +39,35 @@ def value_counts(obs: DataFrame, groups: list[str], value: str = "percentage",
     )
 
 
-def value_ranks(counts: DataFrame, groups: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def value_ranks(counts: DataFrame, groups: list[str], partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values with arm counts (a, b) and the counts strictly below (a_before, b_before).
 
-    ``counts`` is the output of ``value_counts``.
+    ``counts`` is the output of ``value_counts``. ``partitions`` is the number of
+    range slices, by default the session's shuffle partitions.
     """
+    spark = counts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     d = counts.filter(F.col("v").isNotNull())
-    bounds = d.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_nd"),
-        F.percentile_approx("v", 0.001, 1000).alias("_lo"),
-        F.percentile_approx("v", 0.999, 1000).alias("_hi"),
-    ).withColumn(
-        "_nb", F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_nd") / F.lit(rows_per_bucket))))
-    )
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(
-        (F.col("_nb") > 1) & (width > 0),
-        F.least(F.col("_nb") - 1, F.greatest(F.lit(0),
-                F.floor((F.col("v") - F.col("_lo")) / width * F.col("_nb")))),
-    ).otherwise(F.lit(0)).cast("int")
-    db = d.join(bounds.select(*groups, "_lo", "_hi", "_nb"), groups).select(
-        *groups, "v", "a", "b", bucket.alias("_bucket"))
-
-    inside = Window.partitionBy(*groups, "_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_all = Window.partitionBy(*groups, "_bucket")
-    local = db.select(
-        "*",
+    sliced = d.repartitionByRange(n, *[F.col(g) for g in groups], F.col("v")).withColumn(
+        "_slice", F.spark_partition_id())
+    inside = Window.partitionBy("_slice", *groups).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_slice", *groups)
+    local = sliced.select(
+        *groups, "v", "a", "b", "_slice",
         F.coalesce(F.sum("a").over(inside), F.lit(0)).alias("_a_in"),
         F.coalesce(F.sum("b").over(inside), F.lit(0)).alias("_b_in"),
-        F.sum("a").over(bucket_all).alias("_sa"),
-        F.sum("b").over(bucket_all).alias("_sb"),
+        F.sum("a").over(whole).alias("_sa"),
+        F.sum("b").over(whole).alias("_sb"),
     )
-    # One row per bucket: small, bounded by groups x max_buckets.
-    totals = local.groupBy(*groups, "_bucket").agg(F.first("_sa").alias("_sa"), F.first("_sb").alias("_sb"))
-    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (slice, group): bounded by the number of slices times the groups a slice meets.
+    totals = local.groupBy("_slice", *groups).agg(F.first("_sa").alias("_sa"), F.first("_sb").alias("_sb"))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *groups, "_bucket",
+        *groups, "_slice",
         F.coalesce(F.sum("_sa").over(earlier), F.lit(0)).alias("_a_off"),
         F.coalesce(F.sum("_sb").over(earlier), F.lit(0)).alias("_b_off"),
     )
-    return local.join(offsets, [*groups, "_bucket"]).select(
+    return local.join(offsets, ["_slice", *groups]).select(
         *groups, "v", "a", "b",
         (F.col("_a_in") + F.col("_a_off")).alias("a_before"),
         (F.col("_b_in") + F.col("_b_off")).alias("b_before"),

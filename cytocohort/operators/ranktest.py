@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from cytocohort.functions.numeric import erfc, round_half_even
 from cytocohort.operators.exact import MAX_SMALL_ARM, exact_p_series
-from cytocohort.operators.ranks import ROWS_PER_BUCKET, by_arm, order_statistics, value_counts, value_ranks
+from cytocohort.operators.ranks import by_arm, order_statistics, value_counts, value_ranks
 from cytocohort.schema import ALPHA, ARMS, POPULATIONS, STATS_COLUMNS
+from cytocohort.session import materialize
 
 exact_p_udf = F.pandas_udf(exact_p_series, T.DoubleType())
 
@@ -79,11 +80,11 @@ def asymptotic(n1: Column, n2: Column, u: Column, ties: Column) -> tuple[Column,
 
 
 def comparison(obs: DataFrame, groups: list[str], arms: tuple[str, str] = ARMS,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Unrounded comparison per group: sizes, medians, U, T, z, both p-values, and the method."""
-    counts = value_counts(obs, groups, arms=arms).checkpoint()
+    counts = materialize(value_counts(obs, groups, arms=arms), "value-counts")
     sizes = sizes_from_counts(counts, groups)
-    ranked = value_ranks(counts, groups, rows_per_bucket=rows_per_bucket).checkpoint()
+    ranked = materialize(value_ranks(counts, groups, partitions=partitions), "value-ranks")
     sums = rank_sums(ranked, groups)
     meds = arm_medians(ranked, groups, arms)
     out = sizes.join(sums, groups, "left").join(meds, groups, "left")
@@ -98,13 +99,18 @@ def comparison(obs: DataFrame, groups: list[str], arms: tuple[str, str] = ARMS,
         & (F.least("n_responders", "n_non_responders") <= F.lit(MAX_SMALL_ARM))
         & (F.col("ties_t") == 0)
     )
+    # One row per group: small, written once so the checks below do not recompute it.
+    out = materialize(out.withColumn("exact", exact), "comparison-groups")
     z, p_asym = asymptotic(F.col("n_responders"), F.col("n_non_responders"), F.col("u_statistic"),
                            F.col("ties_t"))
-    # The UDF only sees qualifying groups; the others get NULL inputs.
-    p_exact = exact_p_udf(F.when(exact, F.col("n_responders")), F.when(exact, F.col("n_non_responders")),
-                          F.when(exact, F.col("u2").cast("double")))
-    return out.select("*", exact.alias("exact"), z.alias("z"), p_asym.alias("p_asymptotic"),
-                      p_exact.alias("p_exact")).withColumn(
+    if out.filter("exact").limit(1).count():
+        # The UDF only sees qualifying groups; the others get NULL inputs.
+        on = F.col("exact")
+        p_exact = exact_p_udf(F.when(on, F.col("n_responders")), F.when(on, F.col("n_non_responders")),
+                              F.when(on, F.col("u2").cast("double")))
+    else:
+        p_exact = F.lit(None).cast("double")
+    return out.select("*", z.alias("z"), p_asym.alias("p_asymptotic"), p_exact.alias("p_exact")).withColumn(
         "p_value", F.when(F.col("exact"), F.col("p_exact")).otherwise(F.col("p_asymptotic")))
 
 
@@ -126,11 +132,11 @@ def list_order(populations=POPULATIONS) -> Column:
 
 def responder_stats(obs: DataFrame, groups: list[str] | None = None, populations=POPULATIONS,
                     arms: tuple[str, str] = ARMS, alpha: float = ALPHA,
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """The full comparison per (groups, population), rounded and flagged, in list order."""
     groups = list(groups or [])
     keys = [*groups, "population"]
-    cmp = comparison(tested(obs, populations), keys, arms, rows_per_bucket)
+    cmp = comparison(tested(obs, populations), keys, arms, partitions)
     out = round_and_flag(cmp, keys, alpha)
     return out.orderBy(*groups, list_order(populations)).select(*groups, *STATS_COLUMNS)
 

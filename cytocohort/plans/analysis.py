@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from cytocohort.sources.exports import write_csv
 from cytocohort.sources.files import is_complete
 from cytocohort.sources.store import Store
 from cytocohort.sources.tables import StoreMissing, read_trial_tables, table_path
+from cytocohort.session import materialize
 
 OUTPUTS = ("frequency_table", "responder_stats", "box_stats", "box_outliers", "subset_summary")
 
@@ -33,7 +36,7 @@ def analysis_outputs(spark: SparkSession, subjects: DataFrame, samples: DataFram
     out_dir = out_dir.rstrip("/")
     all_rows = master.shares(subjects, samples, counts)
     # The responder rows feed three outputs; they are computed once.
-    responders = cohorts.response_filter(cohort_rows(subjects, samples, counts)).checkpoint()
+    responders = materialize(cohorts.response_filter(cohort_rows(subjects, samples, counts)), "responders")
     box = boxstats.box_stats(responders)
     base = cohorts.baseline_samples(baseline_rows(subjects, samples, counts))
     frames = {
@@ -44,11 +47,16 @@ def analysis_outputs(spark: SparkSession, subjects: DataFrame, samples: DataFram
         "subset_summary": cohorts.subset_summary(base),
     }
     rename = {"responder_stats": {"significant": "significant_p<0.05"}}
-    counts_out = []
-    for name, df in frames.items():
+
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         obs = Observation(name)
         write_csv(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{out_dir}/{name}", rename.get(name))
-        counts_out.append((name, int(obs.get["n"])))
+        return name, int(obs.get["n"])
+
+    # The five outputs are independent Spark jobs and run concurrently.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        counts_out = list(pool.map(one, frames.items()))
     return spark.createDataFrame(counts_out, "output_name string, n_rows bigint")
 
 

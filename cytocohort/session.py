@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "cytocohort", shuffle_partitions: int | None = None,
@@ -46,6 +46,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, in a single pass and in a
+    columnar format, so later plans prune columns and recover from lost
+    executors by reading the files instead of recomputing.
+    """
+    spark = df.sparkSession
+    path = workspace(spark, f"materialized/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one job's tables, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ from cytocohort.operators.quarantine import loaded_tables, quarantine_rows, with
 from cytocohort.schema import POPULATIONS
 from cytocohort.sources.files import list_names
 from cytocohort.sources.store import Store
+from cytocohort.session import materialize
 
 
 class LineStream:
@@ -44,7 +45,7 @@ class LineStream:
         return loaded_tables(reasoned, self.populations), quarantine_rows(reasoned)
 
     def publish(self) -> Store:
-        reasoned = with_reasons(self.lines(), self.populations).checkpoint(eager=True)
+        reasoned = materialize(with_reasons(self.lines(), self.populations), "reasoned-lines")
         tables, quarantine = loaded_tables(reasoned, self.populations), quarantine_rows(reasoned)
         store = Store(self.spark, f"{self.root}/store")
         store.write({**tables, "quarantine": quarantine})

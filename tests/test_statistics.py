@@ -97,11 +97,11 @@ def test_box_vectors(spark, values, q1, med, q3, low, high, outliers):
     assert got == outliers
 
 
-def test_bucketing_does_not_change_results(spark, sf001):
+def test_range_slicing_does_not_change_results(spark, sf001):
     from cytocohort.plans import queries
     obs = ranktest.tested(queries.response_filter(spark, sf001))
-    a = ranktest.comparison(obs, ["population"]).drop("exact").collect()
-    b = ranktest.comparison(obs, ["population"], rows_per_bucket=7).drop("exact").collect()
+    a = ranktest.comparison(obs, ["population"], partitions=1).drop("exact").collect()
+    b = ranktest.comparison(obs, ["population"], partitions=37).drop("exact").collect()
     assert sorted(a, key=lambda r: r.population) == sorted(b, key=lambda r: r.population)
 
 
