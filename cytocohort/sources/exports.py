@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cytocohort.schema import EXPORT_FIELDS
+from cytocohort.session import materialize
 from cytocohort.sources.files import exists
 
 
@@ -39,12 +40,15 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     )
     # Lines inside one task come in file order, and the id grows by one per line
     # within a task, so a line's place in its split is its id minus the split's first id.
-    ordered = raw.select(
-        "*",
+    # Parsed once into a Parquet stage, so the files are read a single time. Only the
+    # export fields are kept: extra columns are ignored and may have any header text.
+    present = [c for c in EXPORT_FIELDS if c in raw.columns]
+    ordered = materialize(raw.select(
+        *[F.col(f"`{c}`") for c in present],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
-    )
+    ), "csv-lines")
     # One row per split: small, bounded by the number of input splits.
     splits = ordered.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0")

@@ -93,7 +93,7 @@ def test_reordered_and_extra_columns_give_same_rows(spark, scratch, tiny_store):
     header, *body = TINY.strip().split("\n")
     cols = header.split(",")
     perm = list(reversed(range(len(cols))))
-    text = ",".join(["extra"] + [cols[i] for i in perm]) + "\n"
+    text = ",".join(["extra; a=b"] + [cols[i] for i in perm]) + "\n"
     text += "\n".join(",".join(["x"] + [line.split(",")[i] for i in perm]) for line in body) + "\n"
     lines = read_export_csv(spark, write(scratch, text, "reordered.csv"))
     again = store_tables(spark, lines, f"{scratch}/store2")
