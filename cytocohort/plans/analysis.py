@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cytocohort.operators import boxstats, cohorts, master, ranktest
 from cytocohort.plans.loading import STORE_TABLES, store_tables
-from cytocohort.sources.exports import write_csv
+from cytocohort.sources.exports import read_csv_table, write_csv
 from cytocohort.sources.files import is_complete
 from cytocohort.sources.store import Store
 from cytocohort.sources.tables import StoreMissing, read_trial_tables, table_path
@@ -60,6 +60,27 @@ def analysis_outputs(spark: SparkSession, subjects: DataFrame, samples: DataFram
     return spark.createDataFrame(counts_out, "output_name string, n_rows bigint")
 
 
+STATS_CSV_SCHEMA = (
+    "population string, n_responders bigint, n_non_responders bigint, median_responder_pct double, "
+    "median_non_responder_pct double, u_statistic double, p_value double, `significant_p<0.05` boolean"
+)
+
+
+def export_csv(spark: SparkSession, frequencies: DataFrame, stats: DataFrame, out_dir: str) -> DataFrame:
+    """Write the frequency and statistics tables as CSV with headers, and read the statistics back.
+
+    The flag column is written under its report name ``significant_p<0.05``; the
+    result is the statistics table as parsed from the written CSV.
+    """
+    out_dir = out_dir.rstrip("/")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda job: job(), [
+            lambda: write_csv(frequencies, f"{out_dir}/frequency_table"),
+            lambda: write_csv(stats, f"{out_dir}/responder_stats", {"significant": "significant_p<0.05"}),
+        ]))
+    return read_csv_table(spark, f"{out_dir}/responder_stats", STATS_CSV_SCHEMA)
+
+
 _MASTER_CACHE: dict[tuple[str, str], DataFrame] = {}
 
 

@@ -365,6 +365,12 @@ def subject_update_conflicts(spark, d):
 
 # ---- batch analysis -----------------------------------------------------------------------------
 
+def export_csv(spark, d):
+    all_rows = _shares(spark, d)
+    stats = ranktest.responder_stats(_responders(spark, d))
+    return analysis.export_csv(spark, master.frequency_table(all_rows), stats, workspace(spark, "export-csv"))
+
+
 def analysis_outputs(spark, d):
     return analysis.analysis_outputs(spark, *tables(spark, d), workspace(spark, "analysis-outputs"))
 

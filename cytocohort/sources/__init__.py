@@ -5,9 +5,9 @@ from cytocohort.sources.tables import (
     StoreMissing, read_table, read_trial_tables, table_path, scan_counts,
 )
 from cytocohort.sources.store import Store
-from cytocohort.sources.exports import export_lines, read_export_csv, write_csv
+from cytocohort.sources.exports import export_lines, read_csv_table, read_export_csv, write_csv
 
 __all__ = [
     "exists", "is_complete", "StoreMissing", "read_table", "read_trial_tables", "table_path",
-    "scan_counts", "Store", "export_lines", "read_export_csv", "write_csv",
+    "scan_counts", "Store", "export_lines", "read_csv_table", "read_export_csv", "write_csv",
 ]

@@ -70,3 +70,9 @@ def write_csv(df: DataFrame, path: str, rename: dict[str, str] | None = None) ->
     for old, new in (rename or {}).items():
         out = out.withColumnRenamed(old, new)
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV output written by ``write_csv`` back with a declared schema."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option(
+        "enforceSchema", False).csv(path)

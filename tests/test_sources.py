@@ -75,3 +75,17 @@ def test_dashboard_builds_store_when_absent(spark, scratch, sf001):
         analysis.dashboard_master(spark, empty, lines, f"{scratch}/built-dirty")
     with pytest.raises(StoreMissing):
         analysis.dashboard_master(spark, empty)
+
+
+def test_export_csv_round_trip(spark, scratch, sf001):
+    from cytocohort.operators import ranktest
+    from cytocohort.operators import master as m
+    subjects, samples, counts = read_trial_tables(spark, sf001)
+    stats = ranktest.responder_stats(queries.response_filter(spark, sf001))
+    freq = m.frequency_table(m.shares(subjects, samples, counts))
+    back = analysis.export_csv(spark, freq, stats, f"{scratch}/csv")
+    assert back.columns[-1] == "significant_p<0.05"
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in stats.collect())
+    freq_back = spark.read.schema("sample string, total_count bigint, population string, count bigint, "
+                                  "percentage double").option("header", True).csv(f"{scratch}/csv/frequency_table")
+    assert freq_back.exceptAll(freq).count() == 0 and freq.exceptAll(freq_back).count() == 0
