@@ -17,7 +17,7 @@ from cytocohort.operators import (
 )
 from cytocohort.plans import analysis, loading
 from cytocohort.schema import SHARE_COLUMNS
-from cytocohort.session import workspace
+from cytocohort.session import materialize, workspace
 from cytocohort.sources.exports import export_lines
 from cytocohort.sources.files import is_complete
 from cytocohort.streaming import CountFeedStream, LineStream, SubjectUpdateStream
@@ -327,7 +327,7 @@ def box_stats(spark, d):
 
 
 def box_outliers(spark, d):
-    obs = _responders(spark, d)
+    obs = materialize(_responders(spark, d), "responders")
     return boxstats.box_outliers(obs, boxstats.box_stats(obs))
 
 
