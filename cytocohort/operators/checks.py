@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.functions.text import clean, int_is_valid, is_blank, parse_int
+from cytocohort.functions.text import clean, int_is_valid, is_blank
 from cytocohort.operators.normalize import has_key, subject_attributes
 from cytocohort.schema import INT_FIELDS, POPULATIONS, SUBJECT_ATTRS, TEXT_FIELDS
 

@@ -8,6 +8,10 @@ those rows to a folder named after the batch id, replacing it if the batch is
 replayed, so every batch is applied exactly once. The merged table is the stored
 table overlaid with the newest state of every key. No watermark is set: a late
 row is never dropped, and it wins whenever it is the newest report.
+
+A micro-batch touches only its own rows: checks against other tables (such as
+whether a sample is known) are applied when the merged table is read, so the
+cost of a batch does not grow with the stored tables.
 """
 
 from __future__ import annotations
@@ -32,11 +36,11 @@ class _KeyedFeedStream:
     def _usable(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def _rejected(self, stream: DataFrame) -> DataFrame | None:
+    def _logged(self, stream: DataFrame) -> DataFrame | None:
         return None
 
     def start(self, stream: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
-        """Start the state query (and the reject query, if any) on a streaming DataFrame."""
+        """Start the state query (and the feed-log query, if any) on a streaming DataFrame."""
         state = merges.newest_state(self._usable(stream), list(self.keys), self.time_col, list(self.version))
         resolved = merges.resolve_state(state, list(self.keys), self.time_col, list(self.version))
 
@@ -47,13 +51,13 @@ class _KeyedFeedStream:
             "checkpointLocation", f"{self.root}/_checkpoints/state")
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
         queries = [w.start()]
-        rejected = self._rejected(stream)
-        if rejected is not None:
-            def write_rejects(batch: DataFrame, epoch: int) -> None:
-                batch.write.mode("overwrite").parquet(f"{self.root}/rejects/epoch={epoch}")
+        logged = self._logged(stream)
+        if logged is not None:
+            def write_log(batch: DataFrame, epoch: int) -> None:
+                batch.write.mode("overwrite").parquet(f"{self.root}/feed_log/epoch={epoch}")
 
-            r = rejected.writeStream.foreachBatch(write_rejects).option(
-                "checkpointLocation", f"{self.root}/_checkpoints/rejects")
+            r = logged.writeStream.foreachBatch(write_log).option(
+                "checkpointLocation", f"{self.root}/_checkpoints/feed_log")
             r = r.trigger(availableNow=True) if available_now else r.trigger(processingTime="10 seconds")
             queries.append(r.start())
         return queries
@@ -74,7 +78,12 @@ class _KeyedFeedStream:
 
 
 class CountFeedStream(_KeyedFeedStream):
-    """Keeps stored counts current as count-feed rows stream in."""
+    """Keeps stored counts current as count-feed rows stream in.
+
+    The state covers every row with a reading; rows of unknown samples are set
+    aside when the merged table is read. Every feed row is also appended to a
+    log, from which the rejected rows and their reasons are listed.
+    """
 
     keys = merges.COUNT_KEY
     time_col = "reported_at"
@@ -85,24 +94,26 @@ class CountFeedStream(_KeyedFeedStream):
         self.samples = samples
 
     def _usable(self, stream: DataFrame) -> DataFrame:
-        return merges.usable_counts(stream, self.samples)
+        return stream.filter(F.col("count").isNotNull())
 
-    def _rejected(self, stream: DataFrame) -> DataFrame:
-        known = self.samples.select("sample_id").distinct().select("sample_id", F.lit(True).alias("_known"))
-        tagged = stream.join(known, "sample_id", "left")
-        reason = (F.when(F.col("count").isNull(), F.lit("null_count")))
-        unknown = F.when(F.col("_known").isNull(), F.lit("unknown_sample"))
-        return tagged.select(*merges.COUNT_KEY, "count", "reported_at", "received_at",
-                             F.explode(F.filter(F.array(reason, unknown), lambda r: r.isNotNull())).alias("reason"))
+    def _logged(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*merges.COUNT_KEY, "count", "reported_at", "received_at")
 
     def merged(self, counts: DataFrame) -> DataFrame:
         state = self.state()
-        return counts.select(*merges.COUNT_KEY, "count") if state is None else merges.apply_count_state(counts, state)
+        if state is None:
+            return counts.select(*merges.COUNT_KEY, "count")
+        known = state.join(self.samples.select("sample_id"), "sample_id", "left_semi")
+        return merges.apply_count_state(counts, known)
 
-    def rejects(self) -> DataFrame | None:
-        if not list_names(self.spark, f"{self.root}/rejects"):
+    def feed_log(self) -> DataFrame | None:
+        if not list_names(self.spark, f"{self.root}/feed_log"):
             return None
-        return self.spark.read.parquet(f"{self.root}/rejects").drop("epoch").distinct()
+        return self.spark.read.parquet(f"{self.root}/feed_log").drop("epoch")
+
+    def rejects(self) -> DataFrame | None:
+        log = self.feed_log()
+        return None if log is None else merges.count_feed_rejects(log, self.samples)
 
 
 class SubjectUpdateStream(_KeyedFeedStream):

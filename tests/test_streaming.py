@@ -46,10 +46,7 @@ def test_count_feed_stream_restarts(spark, scratch, sf001):
     job.run(stream_of(spark, incoming, feed.schema))
     want = merges.merge_count_feed(counts, feed, samples)
     assert sorted(job.merged(counts).collect()) == sorted(want.collect())
-    rejected = {(r.sample_id, r.population, r.reason) for r in job.rejects().collect()}
-    batch = {(r.sample_id, r.population, r.reason) for r in merges.count_feed_rejects(feed, samples).collect()
-             if r.reason != "same_time_conflict"}
-    assert rejected == batch
+    assert sorted(job.rejects().collect()) == sorted(merges.count_feed_rejects(feed, samples).collect())
 
 
 def test_subject_stream_matches_batch_merge(spark, scratch, sf001):
