@@ -19,7 +19,7 @@ from cytocohort.plans import analysis, loading
 from cytocohort.schema import SHARE_COLUMNS
 from cytocohort.session import materialize, workspace
 from cytocohort.sources.exports import export_lines
-from cytocohort.sources.files import is_complete
+from cytocohort.sources.files import is_complete, is_file
 from cytocohort.streaming import CountFeedStream, LineStream, SubjectUpdateStream
 from cytocohort.sources.tables import read_table, read_trial_tables, scan_counts, table_path
 
@@ -379,12 +379,19 @@ def analysis_outputs(spark, d):
 # ---- streams ------------------------------------------------------------------------------------
 
 def table_stream(spark, d, name, **options):
-    """A table of the folder read as a file stream; each new file is a new arrival."""
-    schema = read_table(spark, table_path(d, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table of the folder read as a file stream; each new file is a new arrival.
+
+    A table kept as one file is streamed from the folder with a file-name filter;
+    a table kept as a folder of files is streamed from that folder.
+    """
+    path = table_path(d, name)
+    schema = read_table(spark, path).schema
+    reader = spark.readStream.schema(schema)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(d)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(d)
+    return reader.parquet(path)
 
 
 def _count_stream(spark, d):

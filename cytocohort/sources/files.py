@@ -18,14 +18,26 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """A table path is complete when it is a file, or a directory holding a _SUCCESS marker."""
+    """Whether a table path holds a finished table.
+
+    A file is complete. A directory is complete when it holds a _SUCCESS marker,
+    or, when written by a tool that leaves none, when it holds data files and no
+    ``_temporary`` folder of an unfinished write.
+    """
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
     if fs.isFile(p):
         return True
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-    return bool(fs.exists(marker))
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p)]
+    if "_SUCCESS" in names:
+        return True
+    return "_temporary" not in names and any(not n.startswith(("_", ".")) for n in names)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.isFile(p))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -89,3 +89,16 @@ def test_export_csv_round_trip(spark, scratch, sf001):
     freq_back = spark.read.schema("sample string, total_count bigint, population string, count bigint, "
                                   "percentage double").option("header", True).csv(f"{scratch}/csv/frequency_table")
     assert freq_back.exceptAll(freq).count() == 0 and freq.exceptAll(freq_back).count() == 0
+
+
+def test_tables_kept_as_folders_are_read_and_streamed(spark, scratch, sf001):
+    import shutil
+    for name in ("trial_subjects", "trial_samples", "trial_counts", "count_feed"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+        shutil.copy(f"{sf001}/{name}.parquet", f"{scratch}/{name}.parquet/part-0.parquet")
+    assert queries.scan_tables(spark, scratch).collect() == queries.scan_tables(spark, sf001).collect()
+    got = queries.stream_count_feed(spark, scratch)
+    assert got.exceptAll(queries.merge_count_feed(spark, sf001)).count() == 0
+    os.makedirs(f"{scratch}/trial_samples.parquet/_temporary")
+    with pytest.raises(StoreMissing):
+        read_trial_tables(spark, scratch)
