@@ -454,6 +454,155 @@ UNION ALL SELECT 'subset_summary', (SELECT 1 + count(DISTINCT project) FILTER (W
   + (SELECT count(DISTINCT response) + count(DISTINCT sex) FROM baseline_subjects)
 """
 
+def _comparison(groups: tuple[str, ...], source: str, extra_filter: str = "") -> str:
+    """CTEs of the full responder comparison per (groups, population) over ``source`` rows.
+
+    The exact p-value counts arrangements with the polynomial
+    prod_{i<=m} (1 - q^(M+i)) / (1 - q^i), unrolled for m <= 8: dividing by
+    (1 - q^i) is a running sum with stride i, multiplying by (1 - q^(M+i)) a
+    shifted subtraction. Counts are exact 128-bit integers.
+    """
+    keys = ", ".join((*groups, "population"))
+    on = " AND ".join(f"m.{k} = z.{k}" for k in (*groups, "population"))
+    steps = []
+    prev = "e0"
+    for i in range(1, 9):
+        steps.append(f"""
+d{i} AS (
+  SELECT {keys}, m, big, k, x,
+         CASE WHEN m >= {i} THEN sum(c) OVER (PARTITION BY {keys}, x % {i} ORDER BY x
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) ELSE c END AS c
+  FROM {prev}
+),
+e{i} AS (
+  SELECT {keys}, m, big, k, x,
+         CASE WHEN m >= {i} THEN c - coalesce(lag(c, big + {i}) OVER (PARTITION BY {keys} ORDER BY x), 0)
+              ELSE c END AS c
+  FROM d{i}
+)""")
+        prev = f"e{i}"
+    return f"""
+obs AS (
+  SELECT {keys}, response, percentage FROM {source}
+  WHERE population IN ({_POP_LIST}) AND response IN ('yes', 'no') {extra_filter}
+),
+sizes AS (
+  SELECT {keys}, count(*) FILTER (WHERE response = 'yes') AS n1, count(*) FILTER (WHERE response = 'no') AS n2,
+         count(*) FILTER (WHERE percentage IS NULL) AS n_null
+  FROM obs GROUP BY {keys} HAVING n1 > 0 AND n2 > 0
+),
+vals AS (
+  SELECT {keys}, percentage AS v, count(*) FILTER (WHERE response = 'yes') AS a,
+         count(*) FILTER (WHERE response = 'no') AS b
+  FROM obs WHERE percentage IS NOT NULL GROUP BY {keys}, percentage
+),
+ranked AS (
+  SELECT *, coalesce(sum(b) OVER (PARTITION BY {keys} ORDER BY v
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b_before FROM vals
+),
+sums AS (
+  SELECT {keys}, sum(CAST(a AS HUGEINT) * (2 * CAST(b_before AS HUGEINT) + b)) AS u2,
+         sum(CAST(a + b AS HUGEINT) * (a + b) * (a + b) - (a + b)) AS t
+  FROM ranked GROUP BY {keys}
+),
+arm_vals AS (
+  SELECT {keys}, response, percentage AS v,
+         row_number() OVER (PARTITION BY {keys}, response ORDER BY percentage) - 1 AS pos,
+         count(*) OVER (PARTITION BY {keys}, response) AS n
+  FROM obs WHERE percentage IS NOT NULL
+),
+medians AS (
+  SELECT {keys}, response,
+         (max(v) FILTER (WHERE pos = (n - 1) // 2) + max(v) FILTER (WHERE pos = n // 2)) / 2.0 AS median
+  FROM arm_vals GROUP BY {keys}, response
+),
+mwu AS (
+  SELECT z.*,
+         CASE WHEN z.n_null = 0 THEN CAST(s.u2 AS DOUBLE) / 2 END AS u,
+         CASE WHEN z.n_null = 0 THEN s.t END AS t,
+         (SELECT median FROM medians m WHERE {on} AND m.response = 'yes') AS med_yes,
+         (SELECT median FROM medians m WHERE {on} AND m.response = 'no') AS med_no
+  FROM sizes z LEFT JOIN sums s USING ({keys})
+),
+asym AS (
+  SELECT *, CASE WHEN u IS NOT NULL AND sd > 0 THEN (abs(u - CAST(n1 AS DOUBLE) * n2 / 2.0) - 0.5) / sd END / sqrt(2.0)
+            AS x
+  FROM (SELECT *, sqrt(CAST(n1 AS DOUBLE) * n2 / 12.0
+                  * ((n1 + n2) + 1 - CAST(t AS DOUBLE) / ((n1 + n2) * (n1 + n2 - 1.0)))) AS sd FROM mwu)
+),
+pvals AS (
+  SELECT *,
+    CASE WHEN u IS NULL THEN NULL
+         WHEN x IS NULL OR x <= 0 THEN 1.0
+         WHEN x < 2 THEN least(1.0, 1 - 2 / sqrt(pi()) * x * exp(-x * x) * list_reduce(
+              list_concat([1.0::DOUBLE], range(40, 0, -1)::DOUBLE[]), lambda s, k: 1 + s * 2 * x * x / (2 * k + 1)))
+         ELSE least(1.0, exp(-x * x) / (sqrt(pi()) * list_reduce(
+              list_concat([x], range(60, 0, -1)::DOUBLE[]), lambda f, k: x + (k / 2) / f)))
+    END AS p_asym
+  FROM asym
+),
+elig AS (
+  SELECT {keys}, n1, n2, u, least(n1, n2) AS m, greatest(n1, n2) AS big,
+         CAST(floor(least(u, n1 * n2 - u)) AS BIGINT) AS k
+  FROM pvals WHERE u IS NOT NULL AND least(n1, n2) <= 8 AND t = 0
+),
+e0 AS (
+  SELECT {keys}, m, big, k, x, CASE WHEN x = 0 THEN CAST(1 AS HUGEINT) ELSE CAST(0 AS HUGEINT) END AS c
+  FROM (SELECT *, unnest(range(0, m * big + 1)) AS x FROM elig)
+),{",".join(steps)},
+exact_p AS (
+  SELECT {keys}, least(1.0, 2 * CAST(sum(c) FILTER (WHERE x <= k) AS DOUBLE) / CAST(sum(c) AS DOUBLE)) AS p_exact
+  FROM e8 GROUP BY {keys}
+),
+final AS (
+  SELECT p.*, e.p_exact, CASE WHEN e.p_exact IS NOT NULL THEN e.p_exact ELSE p.p_asym END AS pv
+  FROM pvals p LEFT JOIN exact_p e USING ({keys})
+),
+stats AS (
+  SELECT {keys}, n1 AS n_responders, n2 AS n_non_responders,
+         round_even(med_yes * 1000, 0) / 1000 AS median_responder_pct,
+         round_even(med_no * 1000, 0) / 1000 AS median_non_responder_pct,
+         round_even(u * 10, 0) / 10 AS u_statistic,
+         round_even(pv * 10000, 0) / 10000 AS p_value,
+         coalesce(pv < 0.05, false) AS significant
+  FROM final
+)
+"""
+
+
+_STATS_COLS = ("n_responders, n_non_responders, median_responder_pct, median_non_responder_pct, u_statistic, "
+               "p_value, significant")
+
+
+def _stats_sql(master: str, groups: tuple[str, ...] = (), source: str = "responders", extra_filter: str = "",
+               pre: str = "") -> str:
+    lead = "".join(f"{g}, " for g in groups)
+    return f"""WITH {master}, {pre}{_comparison(groups, source, extra_filter)}
+SELECT {lead}population, {_STATS_COLS} FROM stats ORDER BY {lead}{_POP_ORDER}
+"""
+
+
+RESPONDER_STATS = _stats_sql(_MASTER)
+ROUND_AND_FLAG = f"""WITH {_MASTER}, {_comparison((), "responders")}
+SELECT population, median_responder_pct, median_non_responder_pct, u_statistic, p_value, significant
+FROM stats ORDER BY {_POP_ORDER}
+"""
+SIGNIFICANT_POPULATIONS = f"""WITH {_MASTER}, {_comparison((), "responders")}
+SELECT population, CAST({_POP_ORDER} AS INTEGER) AS position FROM stats WHERE significant ORDER BY position
+"""
+RESPONDER_STATS_BY_PROJECT = _stats_sql(_MASTER, ("project",), extra_filter="AND project IS NOT NULL")
+RESPONDER_STATS_BY_TIMEPOINT = _stats_sql(_MASTER, ("time_from_treatment_start",),
+                                          extra_filter="AND time_from_treatment_start IS NOT NULL")
+MWU_P_EXACT = f"""WITH {_MASTER}, {_comparison(("project",), "responders", "AND project IS NOT NULL")}
+SELECT project, population, n1 AS n_responders, n2 AS n_non_responders, u AS u_statistic, p_exact AS p_value
+FROM final WHERE p_exact IS NOT NULL
+"""
+RESPONDER_STATS_SUBJECT_LEVEL = _stats_sql(_MASTER, source="subject_obs", pre=f"""
+subject_obs AS (
+  SELECT subject, population, avg(percentage) AS percentage, any_value(response) AS response FROM responders
+  WHERE percentage IS NOT NULL AND population IN ({_POP_LIST}) GROUP BY subject, population
+),""")
+
 # Newest update per subject; a time carrying several distinct rows is a conflict.
 _SUBJECT_MERGE = """
 upd AS (SELECT DISTINCT subject_id, project, condition, age, sex, treatment, response, updated_at FROM subject_updates),
@@ -516,6 +665,10 @@ SELECT sample_id, population, count, reported_at AT TIME ZONE 'UTC' AS reported_
 SUBSET_SUMMARY_CURRENT = _summary(
     _SUBJECT_MERGE + "," + _COUNT_MERGE + "," + _master_cte("merged_subjects", "merged_counts"))
 
+RESPONDER_STATS_CURRENT = _stats_sql(
+    _SUBJECT_MERGE + "," + _COUNT_MERGE + "," + _master_cte("merged_subjects", "merged_counts"))
+STREAM_RESPONDER_STATS = RESPONDER_STATS_CURRENT
+
 STREAM_COUNT_FEED = MERGE_COUNT_FEED
 STREAM_FREQUENCIES = f"""WITH {_COUNT_MERGE}, {_master_cte("trial_subjects", "merged_counts")}
 SELECT sample, total_count, population, count, percentage FROM shares
@@ -578,6 +731,15 @@ BY_QUERY = {
     "stream_frequencies": STREAM_FREQUENCIES,
     "stream_load_rows": STREAM_LOAD_ROWS,
     "analysis_outputs": ANALYSIS_OUTPUTS,
+    "responder_stats": RESPONDER_STATS,
+    "round_and_flag": ROUND_AND_FLAG,
+    "significant_populations": SIGNIFICANT_POPULATIONS,
+    "responder_stats_by_project": RESPONDER_STATS_BY_PROJECT,
+    "responder_stats_by_timepoint": RESPONDER_STATS_BY_TIMEPOINT,
+    "responder_stats_subject_level": RESPONDER_STATS_SUBJECT_LEVEL,
+    "responder_stats_current": RESPONDER_STATS_CURRENT,
+    "stream_responder_stats": STREAM_RESPONDER_STATS,
+    "mwu_p_exact": MWU_P_EXACT,
     "cohort_sizes_by_project": COHORT_SIZES_BY_PROJECT,
     "share_change_from_baseline": SHARE_CHANGE_FROM_BASELINE,
 }
