@@ -597,6 +597,17 @@ MWU_P_EXACT = f"""WITH {_MASTER}, {_comparison(("project",), "responders", "AND
 SELECT project, population, n1 AS n_responders, n2 AS n_non_responders, u AS u_statistic, p_exact AS p_value
 FROM final WHERE p_exact IS NOT NULL
 """
+RESPONDER_CHANGE_STATS = _stats_sql(_MASTER, ("time_from_treatment_start",), source="changes", pre=f"""
+per_time AS (
+  SELECT subject, population, time_from_treatment_start, avg(percentage) AS pct, any_value(response) AS response
+  FROM responders WHERE percentage IS NOT NULL AND time_from_treatment_start IS NOT NULL
+  GROUP BY subject, population, time_from_treatment_start
+),
+changes AS (
+  SELECT l.subject, l.population, l.time_from_treatment_start, l.response, l.pct - b.pct AS percentage
+  FROM per_time l JOIN per_time b ON l.subject = b.subject AND l.population = b.population
+  WHERE b.time_from_treatment_start = 0 AND l.time_from_treatment_start <> 0
+),""")
 RESPONDER_STATS_SUBJECT_LEVEL = _stats_sql(_MASTER, source="subject_obs", pre=f"""
 subject_obs AS (
   SELECT subject, population, avg(percentage) AS percentage, any_value(response) AS response FROM responders
@@ -740,6 +751,7 @@ BY_QUERY = {
     "responder_stats_current": RESPONDER_STATS_CURRENT,
     "stream_responder_stats": STREAM_RESPONDER_STATS,
     "mwu_p_exact": MWU_P_EXACT,
+    "responder_change_stats": RESPONDER_CHANGE_STATS,
     "cohort_sizes_by_project": COHORT_SIZES_BY_PROJECT,
     "share_change_from_baseline": SHARE_CHANGE_FROM_BASELINE,
 }

@@ -14,7 +14,8 @@ ORDERED = {"frequency_table", "population_list", "samples_by_project", "subjects
            "subjects_by_sex", "subset_summary", "subset_summary_current", "arm_sizes", "arm_medians",
            "mwu_statistic", "mwu_p_asymptotic", "cohort_sizes_by_project", "responder_stats", "round_and_flag",
            "significant_populations", "responder_stats_by_project", "responder_stats_by_timepoint",
-           "responder_stats_subject_level", "responder_stats_current", "stream_responder_stats"}
+           "responder_stats_subject_level", "responder_stats_current", "stream_responder_stats",
+           "responder_change_stats"}
 BATCH = sorted(n for n in BY_QUERY if hasattr(queries, n))
 
 
