@@ -597,6 +597,17 @@ MWU_P_EXACT = f"""WITH {_MASTER}, {_comparison(("project",), "responders", "AND
 SELECT project, population, n1 AS n_responders, n2 AS n_non_responders, u AS u_statistic, p_exact AS p_value
 FROM final WHERE p_exact IS NOT NULL
 """
+MWU_EXACT_DISTRIBUTION = f"""WITH {_MASTER}, {_comparison(("project",), "responders", "AND project IS NOT NULL")}
+SELECT project, population, x AS u, TRY_CAST(c AS BIGINT) AS n_splits,
+       CAST(c AS DOUBLE) / CAST(sum(c) OVER (PARTITION BY project, population) AS DOUBLE) AS probability
+FROM e8
+"""
+EXPORT_CSV = f"""WITH {_MASTER}, {_comparison((), "responders")}
+SELECT population, {_STATS_COLS.replace("significant", '"significant_p<0.05"').replace(
+    'p_value, "significant_p<0.05"', 'p_value, significant AS "significant_p<0.05"')}
+FROM stats
+"""
+
 RESPONDER_CHANGE_STATS = _stats_sql(_MASTER, ("time_from_treatment_start",), source="changes", pre=f"""
 per_time AS (
   SELECT subject, population, time_from_treatment_start, avg(percentage) AS pct, any_value(response) AS response
@@ -752,6 +763,8 @@ BY_QUERY = {
     "stream_responder_stats": STREAM_RESPONDER_STATS,
     "mwu_p_exact": MWU_P_EXACT,
     "responder_change_stats": RESPONDER_CHANGE_STATS,
+    "mwu_exact_distribution": MWU_EXACT_DISTRIBUTION,
+    "export_csv": EXPORT_CSV,
     "cohort_sizes_by_project": COHORT_SIZES_BY_PROJECT,
     "share_change_from_baseline": SHARE_CHANGE_FROM_BASELINE,
 }
