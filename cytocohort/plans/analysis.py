@@ -81,7 +81,7 @@ def export_csv(spark: SparkSession, frequencies: DataFrame, stats: DataFrame, ou
     return read_csv_table(spark, f"{out_dir}/responder_stats", STATS_CSV_SCHEMA)
 
 
-_MASTER_CACHE: dict[tuple[str, str], DataFrame] = {}
+_MASTER_CACHE: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame | None = None,
@@ -96,7 +96,7 @@ def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame |
     """
     names = ("trial_subjects", "trial_samples", "trial_counts")
     if all(is_complete(spark, table_path(tables_root, n)) for n in names):
-        key = (tables_root, "tables")
+        key = (spark.sparkContext.applicationId, tables_root, "tables")
 
         def loader():
             return read_trial_tables(spark, tables_root)
@@ -108,7 +108,7 @@ def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame |
             status = store_tables(spark, exports, build_root).select("status").first()["status"]
             if status != "written":
                 raise ValueError("the export lines failed validation; the store was not built")
-        key = (build_root, store.current_version())
+        key = (spark.sparkContext.applicationId, build_root, store.current_version())
 
         def loader():
             return tuple(store.read(n) for n in STORE_TABLES)
