@@ -8,33 +8,43 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cytocohort.operators.exact import distribution
+from cytocohort.operators.exact import distribution_chunk
 
 _INT64_MAX = 2**63 - 1
+# Values of u computed by one task.
+CHUNK = 50_000
 
 
-def exact_distribution(groups: DataFrame, keys: list[str]) -> DataFrame:
+def exact_distribution(groups: DataFrame, keys: list[str], chunk: int = CHUNK) -> DataFrame:
     """One row per group and u = 0..n1*n2 with the number of splits and their probability.
 
     ``groups`` holds one row per qualifying group with n_responders and
-    n_non_responders. Each Arrow batch of group rows is expanded in Python; a
-    group's output has n1*n2 + 1 rows, which is linear in its larger arm because
-    the smaller arm has at most 8 values.
+    n_non_responders. Each group's range of u is cut into chunks of ``chunk``
+    values, the chunks are spread over tasks, and each chunk is computed on its
+    own, so even a group with a very large arm never lands in one task.
     """
     key_types = ", ".join(f"{k} {dict(groups.dtypes)[k]}" for k in keys)
     schema = f"{key_types}, u bigint, n_splits bigint, probability double"
+    top = F.col("n_responders") * F.col("n_non_responders")
+    chunks = groups.select(
+        *keys, "n_responders", "n_non_responders",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), (top / F.lit(chunk)).cast("bigint"))).alias("chunk_id"),
+    ).repartition("chunk_id", *keys)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 n1, n2 = int(row.n_responders), int(row.n_non_responders)
-                counts = distribution(n1, n2)
+                start = int(row.chunk_id) * chunk
+                stop = min(n1 * n2 + 1, start + chunk)
+                counts = distribution_chunk(n1, n2, start, stop)
                 total = math.comb(n1 + n2, n1)
                 out = {k: [getattr(row, k)] * len(counts) for k in keys}
-                out["u"] = np.arange(len(counts), dtype=np.int64)
-                out["n_splits"] = pd.array([int(c) if c <= _INT64_MAX else None for c in counts], dtype="Int64")
+                out["u"] = np.arange(start, stop, dtype=np.int64)
+                out["n_splits"] = pd.array([c if c <= _INT64_MAX else None for c in counts], dtype="Int64")
                 out["probability"] = np.array([c / total for c in counts], dtype=np.float64)
                 yield pd.DataFrame(out)
 
-    return groups.select(*keys, "n_responders", "n_non_responders").mapInPandas(expand, schema)
+    return chunks.mapInPandas(expand, schema)

@@ -116,3 +116,55 @@ def exact_p_series(n1: pd.Series, n2: pd.Series, u2: pd.Series) -> pd.Series:
         else:
             out.append(exact_p_value(int(a), int(b), float(twice_u) / 2.0))
     return pd.Series(out, dtype="float64")
+
+
+@lru_cache(maxsize=None)
+def _denominator(m: int) -> tuple[int, ...]:
+    """Coefficients of prod_{i=1..m} (1 - q**i)."""
+    d = [1]
+    for i in range(1, m + 1):
+        nxt = d + [0] * i
+        for j, v in enumerate(d):
+            nxt[j + i] -= v
+        d = nxt
+    return tuple(d)
+
+
+def _numerator(m: int, big: int) -> dict[int, int]:
+    """Sparse coefficients of prod_{i=1..m} (1 - q**(big + i))."""
+    terms: dict[int, int] = {}
+    shifts = [big + i for i in range(1, m + 1)]
+    for size in range(m + 1):
+        for subset in combinations(shifts, size):
+            key = sum(subset)
+            terms[key] = terms.get(key, 0) + (-1 if size % 2 else 1)
+    return terms
+
+
+def distribution_chunk(n1: int, n2: int, start: int, stop: int) -> list[int]:
+    """Exact counts c_u for start <= u < stop, without computing the values before ``start``.
+
+    Multiplying the generating function by prod (1 - q**i) leaves the sparse
+    numerator, so the counts follow a linear recurrence of order m(m+1)/2. The
+    recurrence is seeded just below ``start`` from differences of the closed-form
+    tail count; chunks of one group are therefore independent of each other.
+    """
+    m, big = min(n1, n2), max(n1, n2)
+    d = _denominator(m)
+    order = len(d) - 1
+    num = _numerator(m, big)
+    window = []
+    for u in range(start - order, start):
+        window.append(tail_count(m, big, u) - tail_count(m, big, u - 1) if u >= 0 else 0)
+    out = []
+    for u in range(start, stop):
+        c = num.get(u, 0)
+        for j in range(1, order + 1):
+            dj = d[j]
+            if dj:
+                c -= dj * window[-j]
+        out.append(c)
+        window.append(c)
+        if len(window) > order:
+            window.pop(0)
+    return out

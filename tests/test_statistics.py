@@ -115,3 +115,22 @@ def test_u_equals_pair_count_and_swaps(spark):
     assert r.u_statistic == u
     assert s.u_statistic == len(yes) * len(no) - u
     assert r.p_value == pytest.approx(s.p_value, rel=1e-12)
+
+
+@pytest.mark.parametrize("n1,n2,start,stop", [(3, 5, 0, 16), (8, 40, 100, 200), (2, 3000, 2990, 3010), (5, 5, 7, 9)])
+def test_distribution_chunks_match_full_distribution(n1, n2, start, stop):
+    from cytocohort.operators.exact import distribution_chunk
+    assert distribution_chunk(n1, n2, start, stop) == list(distribution(n1, n2)[start:stop])
+
+
+def test_chunked_distribution_rows(spark):
+    from cytocohort.operators.distribution import exact_distribution
+    groups = spark.createDataFrame([("g1", 3, 7), ("g2", 1, 1), ("g3", 8, 30)],
+                                   "project string, n_responders int, n_non_responders int")
+    rows = exact_distribution(groups, ["project"], chunk=7).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.project, {})[r.u] = r.n_splits
+    for name, n1, n2 in (("g1", 3, 7), ("g2", 1, 1), ("g3", 8, 30)):
+        assert [by[name][u] for u in range(n1 * n2 + 1)] == list(distribution(n1, n2))
+        assert len(by[name]) == n1 * n2 + 1
