@@ -67,10 +67,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a path that this job created earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
