@@ -1,6 +1,6 @@
 """Two-sided Mann-Whitney U test of responders against non-responders, per group.
 
-All groups are computed in one plan. With a, b the arm counts of a distinct value
+All groups are computed together. With a, b the arm counts of a distinct value
 and B the non-responders strictly below it:  U = sum a * (B + b/2)  and the tie
 term  T = sum (t**3 - t)  with t = a + b. 2U and T are summed as DECIMAL(38,0), so
 they are exact and cannot overflow. The p-value is exact when the smaller arm has
