@@ -7,9 +7,10 @@ task. Instead:
 
 1. observations are reduced to one row per (group, distinct value) with the
    count of each arm, which aggregates partially before the shuffle;
-2. the distinct values are range-partitioned on (group, value), with bounds taken
-   from a sample, so every partition holds a balanced, contiguous slice and a
-   large group spreads over many partitions;
+2. when there are more distinct values than one task should sort, they are
+   range-partitioned on (group, value), with bounds taken from a sample, so every
+   partition holds a balanced, contiguous slice and a large group spreads over
+   many partitions (smaller inputs use one window per group);
 3. a window over (partition, group) gives running counts inside each slice, and a
    window over the small per-slice totals gives each slice's offset.
 
@@ -39,15 +40,30 @@ def value_counts(obs: DataFrame, groups: list[str], value: str = "percentage",
     )
 
 
-def value_ranks(counts: DataFrame, groups: list[str], partitions: int | None = None) -> DataFrame:
+# Below this many distinct values in all, one window per group is used: a group
+# then holds at most this many rows, which one task sorts easily.
+SMALL_RANKING = 2_000_000
+
+
+def value_ranks(counts: DataFrame, groups: list[str], partitions: int | None = None,
+                small: int = SMALL_RANKING) -> DataFrame:
     """Distinct non-NULL values with arm counts (a, b) and the counts strictly below (a_before, b_before).
 
-    ``counts`` is the output of ``value_counts``. ``partitions`` is the number of
-    range slices, by default the session's shuffle partitions.
+    ``counts`` is the output of ``value_counts``, best already written once, since
+    its size is checked first. At most ``small`` rows are ranked with one window
+    per group; more are ranked in range slices. ``partitions`` is the number of
+    slices, by default the session's shuffle partitions, and forces slicing.
     """
+    d = counts.filter(F.col("v").isNotNull())
+    if partitions is None and d.count() <= small:
+        before = Window.partitionBy(*groups).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+        return d.select(
+            *groups, "v", "a", "b",
+            F.coalesce(F.sum("a").over(before), F.lit(0)).alias("a_before"),
+            F.coalesce(F.sum("b").over(before), F.lit(0)).alias("b_before"),
+        )
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    d = counts.filter(F.col("v").isNotNull())
     sliced = d.repartitionByRange(n, *[F.col(g) for g in groups], F.col("v")).withColumn(
         "_slice", F.spark_partition_id())
     inside = Window.partitionBy("_slice", *groups).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)

@@ -33,6 +33,8 @@ def test_every_window_has_a_partition_key(spark, sf001):
     plans = {
         "frequency_table": plan_of(queries.frequency_table(spark, sf001)),
         "value_ranks": plan_of(ranks.value_ranks(ranks.value_counts(obs, ["population"]), ["population"])),
+        "value_ranks_sliced": plan_of(
+            ranks.value_ranks(ranks.value_counts(obs, ["population"]), ["population"], partitions=5)),
         "value_ranks_by_project": plan_of(
             ranks.value_ranks(ranks.value_counts(obs, ["project", "population"]), ["project", "population"])),
     }

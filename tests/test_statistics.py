@@ -102,6 +102,8 @@ def test_range_slicing_does_not_change_results(spark, sf001):
     obs = ranktest.tested(queries.response_filter(spark, sf001))
     a = ranktest.comparison(obs, ["population"], partitions=1).drop("exact").collect()
     b = ranktest.comparison(obs, ["population"], partitions=37).drop("exact").collect()
+    c = ranktest.comparison(obs, ["population"]).drop("exact").collect()
+    assert sorted(a, key=lambda r: r.population) == sorted(c, key=lambda r: r.population)
     assert sorted(a, key=lambda r: r.population) == sorted(b, key=lambda r: r.population)
 
 
