@@ -15,10 +15,10 @@ from cytocohort.operators.distribution import exact_distribution
 from cytocohort.operators import (
     boxstats, checks, cleaning, cohorts, longitudinal, master, merges, normalize, predictor, ranktest,
 )
-from cytocohort.plans import analysis, loading
+from cytocohort.plans import analysis, loading, merging
 from cytocohort.schema import SHARE_COLUMNS
 from cytocohort.session import materialize, workspace
-from cytocohort.sources.exports import export_lines
+from cytocohort.sources.exports import export_lines, write_csv
 from cytocohort.sources.files import is_complete, is_file
 from cytocohort.streaming import CountFeedStream, LineStream, SubjectUpdateStream
 from cytocohort.sources.tables import read_table, read_trial_tables, scan_counts, table_path
@@ -267,8 +267,10 @@ def subjects_by_sex(spark, d):
 
 
 def subset_summary(spark, d):
-    """The baseline total and the three breakdowns as one sectioned table."""
-    return cohorts.subset_summary(_baseline_samples(spark, d))
+    """The baseline total and the three breakdowns as one sectioned table, also written as CSV."""
+    summary = cohorts.subset_summary(_baseline_samples(spark, d))
+    write_csv(summary, workspace(spark, "subset-summary"))
+    return summary
 
 
 def subset_summary_current(spark, d):
@@ -402,17 +404,17 @@ def approx_arm_quantiles(spark, d):
 # ---- change feeds -------------------------------------------------------------------------------
 
 def merge_subject_updates(spark, d):
-    """Stored subjects with the newest non-conflicting update of each applied."""
+    """Stored subjects with the newest non-conflicting update of each applied, written with its conflicts."""
     subjects = tables(spark, d)[0]
     updates = read_table(spark, table_path(d, "subject_updates"))
-    merged, _ = merges.merge_subject_updates(subjects, updates)
-    return merged
+    return merging.write_subject_merge(spark, subjects, updates, workspace(spark, "subject-merge")).read("subjects")
 
 
 def merge_count_feed(spark, d):
-    """Stored counts with the newest usable, non-conflicting report of each key applied."""
+    """Stored counts with the newest usable, non-conflicting report of each key applied, written with its rejects."""
     _, samples, counts = tables(spark, d)
-    return merges.merge_count_feed(counts, read_table(spark, table_path(d, "count_feed")), samples)
+    feed = read_table(spark, table_path(d, "count_feed"))
+    return merging.write_count_merge(spark, counts, feed, samples, workspace(spark, "count-merge")).read("cell_counts")
 
 
 def count_feed_rejects(spark, d):
@@ -467,8 +469,11 @@ def _count_stream(spark, d):
 
 
 def stream_count_feed(spark, d):
-    """Counts after applying the count feed as a stream."""
-    return _count_stream(spark, d)[2]
+    """Counts after applying the count feed as a stream, published with the rejected rows."""
+    _, samples, counts = tables(spark, d)
+    job = CountFeedStream(spark, workspace(spark, "count-feed-stream"), samples)
+    job.run(table_stream(spark, d, "count_feed"))
+    return job.publish(counts).read("cell_counts")
 
 
 def stream_frequencies(spark, d):

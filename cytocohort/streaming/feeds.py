@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cytocohort.operators import merges
 from cytocohort.schema import SUBJECT_ATTRS
 from cytocohort.sources.files import list_names
+from cytocohort.sources.store import Store
 
 
 class _KeyedFeedStream:
@@ -115,6 +116,16 @@ class CountFeedStream(_KeyedFeedStream):
         log = self.feed_log()
         return None if log is None else merges.count_feed_rejects(log, self.samples)
 
+    def publish(self, counts: DataFrame) -> Store:
+        """Write the current merged counts and the rejected feed rows as a new store version."""
+        tables = {"cell_counts": self.merged(counts)}
+        rejects = self.rejects()
+        if rejects is not None:
+            tables["count_rejects"] = rejects
+        store = Store(self.spark, f"{self.root}/store")
+        store.write(tables)
+        return store
+
 
 class SubjectUpdateStream(_KeyedFeedStream):
     """Keeps stored subjects current as subject updates stream in."""
@@ -132,3 +143,13 @@ class SubjectUpdateStream(_KeyedFeedStream):
     def conflicts(self) -> DataFrame | None:
         state = self.state()
         return None if state is None else state.filter("conflict").select("subject_id", "updated_at")
+
+    def publish(self, subjects: DataFrame) -> Store:
+        """Write the current merged subjects and the conflicting subjects as a new store version."""
+        tables = {"subjects": self.merged(subjects)}
+        conflicts = self.conflicts()
+        if conflicts is not None:
+            tables["subject_conflicts"] = conflicts
+        store = Store(self.spark, f"{self.root}/store")
+        store.write(tables)
+        return store

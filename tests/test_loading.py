@@ -37,3 +37,20 @@ def test_incremental_load_resumes_and_matches_full_load(spark, scratch, data_roo
     # A further run finds nothing new and publishes the same tables.
     store3 = loading.IncrementalLoad(spark, f"{scratch}/inc", window_days=120).run(raw)
     assert store3.read("samples").count() == store.read("samples").count()
+
+
+def test_merge_jobs_write_tables_and_quarantines(spark, scratch, sf001):
+    from cytocohort.operators import merges
+    from cytocohort.plans import merging
+    from cytocohort.sources import read_table, read_trial_tables, table_path
+    subjects, samples, counts = read_trial_tables(spark, sf001)
+    updates = read_table(spark, table_path(sf001, "subject_updates"))
+    feed = read_table(spark, table_path(sf001, "count_feed"))
+    s1 = merging.write_subject_merge(spark, subjects, updates, f"{scratch}/subjects")
+    s2 = merging.write_subject_merge(spark, subjects, updates, f"{scratch}/subjects")
+    assert sorted(s1.read("subjects").collect()) == sorted(s2.read("subjects").collect())
+    conflicts = merges.subject_update_conflicts(updates, subjects).select("subject_id")
+    assert sorted(s1.read("subject_conflicts").select("subject_id").collect()) == sorted(conflicts.collect())
+    c = merging.write_count_merge(spark, counts, feed, samples, f"{scratch}/counts")
+    assert c.read("cell_counts").count() == merges.merge_count_feed(counts, feed, samples).count()
+    assert c.read("count_rejects").count() == merges.count_feed_rejects(feed, samples).count()

@@ -47,6 +47,8 @@ def test_count_feed_stream_restarts(spark, scratch, sf001):
     want = merges.merge_count_feed(counts, feed, samples)
     assert sorted(job.merged(counts).collect()) == sorted(want.collect())
     assert sorted(job.rejects().collect()) == sorted(merges.count_feed_rejects(feed, samples).collect())
+    store = job.publish(counts)
+    assert store.read("cell_counts").count() == want.count()
 
 
 def test_subject_stream_matches_batch_merge(spark, scratch, sf001):
@@ -59,6 +61,7 @@ def test_subject_stream_matches_batch_merge(spark, scratch, sf001):
     merged, conflicts = merges.merge_subject_updates(subjects, updates)
     assert sorted(job.merged(subjects).collect()) == sorted(merged.collect())
     assert sorted(job.conflicts().collect()) == sorted(conflicts.collect())
+    assert sorted(job.publish(subjects).read("subjects").collect()) == sorted(merged.collect())
 
 
 def test_line_stream_restarts_and_matches_quarantine_load(spark, scratch, data_root):
