@@ -494,8 +494,7 @@ def stream_responder_stats(spark, d):
 def stream_load_rows(spark, d):
     """The quarantine of a streaming load of the export lines."""
     job = LineStream(spark, workspace(spark, "line-stream"))
-    job.run(export_lines_stream(spark, d))
-    return job.current()[1]
+    return job.run(export_lines_stream(spark, d)).read("quarantine")
 
 
 def export_lines_stream(spark, d):

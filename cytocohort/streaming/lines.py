@@ -20,19 +20,32 @@ from cytocohort.session import materialize
 
 
 class LineStream:
-    def __init__(self, spark: SparkSession, root: str, populations=POPULATIONS):
+    """Streams export lines into a line log and publishes the loaded tables from it.
+
+    With ``publish_each_batch`` the tables and the quarantine are rewritten as a new
+    store version after every micro-batch, which keeps them current at the price
+    of a full rebuild per batch; otherwise they are published when ``run`` ends
+    or ``publish`` is called, and ``current`` always reflects the committed lines.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, populations=POPULATIONS, publish_each_batch: bool = False):
         self.spark, self.root, self.populations = spark, root.rstrip("/"), populations
+        self.publish_each_batch = publish_each_batch
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         def append(batch: DataFrame, epoch: int) -> None:
             batch.write.mode("overwrite").parquet(f"{self.root}/lines/epoch={epoch}")
+            if self.publish_each_batch:
+                self.publish()
 
         w = stream.writeStream.foreachBatch(append).option("checkpointLocation", f"{self.root}/_checkpoints/lines")
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
         return w.start()
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame) -> Store:
+        """Process everything available now, then publish the tables."""
         self.start(stream, available_now=True).awaitTermination()
+        return self.publish()
 
     def lines(self) -> DataFrame:
         if not [n for n in list_names(self.spark, f"{self.root}/lines") if n.startswith("epoch=")]:

@@ -72,7 +72,9 @@ def test_line_stream_restarts_and_matches_quarantine_load(spark, scratch, data_r
     incoming = f"{scratch}/incoming"
     os.makedirs(incoming)
     os.rename(paths[0], os.path.join(incoming, "part-000.parquet"))
-    LineStream(spark, f"{scratch}/job").run(export_lines(stream_of(spark, incoming, raw.schema)))
+    first = LineStream(spark, f"{scratch}/job", publish_each_batch=True)
+    first.run(export_lines(stream_of(spark, incoming, raw.schema)))
+    assert first.lines().count() == -(-raw.count() // 4)
     for p in paths[1:]:
         os.rename(p, os.path.join(incoming, os.path.basename(p)))
     job = LineStream(spark, f"{scratch}/job")
