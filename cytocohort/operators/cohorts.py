@@ -90,8 +90,12 @@ def subset_summary(samples: DataFrame) -> DataFrame:
     return out.orderBy(order, "group_value")
 
 
-def approx_subjects_by_project(master: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct subjects per project, by HyperLogLog++ with relative error ``rsd``."""
+def approx_subjects_by_project(master: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct subjects per project, by HyperLogLog++ with relative standard error ``rsd``.
+
+    The default keeps every estimate well within 5% even for projects of a few
+    dozen subjects, at about 48 KB of sketch per project and task.
+    """
     return (
         master.filter(F.col("project").isNotNull()).groupBy("project")
         .agg(F.approx_count_distinct("subject", rsd).cast("double").alias("n_subjects_est"))
