@@ -59,6 +59,37 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+_MADE: list[str] = []
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one job's tables, below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _MADE.append(path)
+    return path
+
+
+def made_folders() -> list[str]:
+    """The job and stage folders handed out by ``workspace`` in this process, oldest first."""
+    return list(_MADE)
+
+
+def remove_own_folders(spark: SparkSession, folders: list[str] | None = None) -> int:
+    """Delete job and stage folders this process created; returns how many were removed.
+
+    Only folders handed out by ``workspace`` in this run are touched: all of them,
+    or those of ``folders`` among them. DataFrames reading from a removed folder
+    must not be used afterwards.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    chosen = [f for f in _MADE if folders is None or f in folders]
+    removed = 0
+    for folder in chosen:
+        _MADE.remove(folder)
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed

@@ -102,3 +102,22 @@ def test_tables_kept_as_folders_are_read_and_streamed(spark, scratch, sf001):
     os.makedirs(f"{scratch}/trial_samples.parquet/_temporary")
     with pytest.raises(StoreMissing):
         read_trial_tables(spark, scratch)
+
+
+def test_command_line_writes_a_query(spark, scratch, sf001):
+    from cytocohort.__main__ import available, main
+    assert "responder_stats" in available() and "lines" not in available()
+    assert main(["subset_summary", sf001, "--out", f"{scratch}/summary"]) == 0
+    got = spark.read.option("header", True).csv(f"{scratch}/summary")
+    assert got.count() == queries.subset_summary(spark, sf001).count()
+
+
+def test_own_folders_are_removed(spark):
+    from cytocohort.session import made_folders, materialize, remove_own_folders
+    staged = materialize(spark.range(5), "probe")
+    folder = made_folders()[-1]
+    path = staged.inputFiles()[0]
+    assert remove_own_folders(spark, ["/not/made/here"]) == 0
+    assert remove_own_folders(spark, [folder]) == 1
+    assert folder not in made_folders()
+    assert not os.path.exists(path.replace("file:", ""))
