@@ -530,3 +530,8 @@ def responder_change_stats(spark, d):
     obs = changes.select("subject", "population", "time_from_treatment_start", "response",
                          F.col("change").alias("percentage"))
     return ranktest.responder_stats(obs, ["time_from_treatment_start"])
+
+
+def share_summary_by_timepoint(spark, d):
+    """Count, mean, spread, range and exact median of cohort shares per timepoint, population and arm."""
+    return longitudinal.share_summary_by_timepoint(_responders(spark, d))

@@ -441,6 +441,25 @@ FROM per_time l JOIN per_time b ON l.subject = b.subject AND l.population = b.po
 WHERE b.time_from_treatment_start = 0 AND l.time_from_treatment_start <> 0
 """
 
+SHARE_SUMMARY_BY_TIMEPOINT = f"""WITH {_MASTER},
+obs AS (
+  SELECT time_from_treatment_start, population, response, percentage FROM responders
+  WHERE population IN ({_POP_LIST}) AND percentage IS NOT NULL AND time_from_treatment_start IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY time_from_treatment_start, population, response
+                               ORDER BY percentage) - 1 AS pos,
+         count(*) OVER (PARTITION BY time_from_treatment_start, population, response) AS cnt
+  FROM obs
+)
+SELECT time_from_treatment_start, population, response, count(*) AS n, avg(percentage) AS mean_pct,
+       stddev_samp(percentage) AS sd_pct, min(percentage) AS min_pct,
+       (max(percentage) FILTER (WHERE pos = (cnt - 1) // 2) + max(percentage) FILTER (WHERE pos = cnt // 2)) / 2.0
+         AS median_pct,
+       max(percentage) AS max_pct
+FROM ordered GROUP BY time_from_treatment_start, population, response
+"""
+
 ANALYSIS_OUTPUTS = _box(_MASTER, False) + f"""
 SELECT 'frequency_table' AS output_name, (SELECT count(*) FROM shares) AS n_rows
 UNION ALL SELECT 'responder_stats', (SELECT count(*) FROM (
@@ -765,6 +784,7 @@ BY_QUERY = {
     "responder_change_stats": RESPONDER_CHANGE_STATS,
     "mwu_exact_distribution": MWU_EXACT_DISTRIBUTION,
     "export_csv": EXPORT_CSV,
+    "share_summary_by_timepoint": SHARE_SUMMARY_BY_TIMEPOINT,
     "cohort_sizes_by_project": COHORT_SIZES_BY_PROJECT,
     "share_change_from_baseline": SHARE_CHANGE_FROM_BASELINE,
 }
