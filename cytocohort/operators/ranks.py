@@ -15,8 +15,9 @@ task. Instead:
    window over the small per-slice totals gives each slice's offset.
 
 Slices only balance the work; the counts are exact for any partitioning.
-Callers write the value counts and the ranks once to the checkpoint folder, so the observations are read
-once and the ranking runs once, however many statistics are taken from them.
+Callers write the value counts and the ranks once below the checkpoint folder,
+so the observations are read once and the ranking runs once, however many
+statistics are taken from them.
 """
 
 from __future__ import annotations
