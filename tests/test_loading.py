@@ -23,7 +23,8 @@ def test_incremental_load_resumes_and_matches_full_load(spark, scratch, data_roo
     d = f"{data_root}/sf0.001"
     raw = queries.raw_lines(spark, d)
     job = loading.IncrementalLoad(spark, f"{scratch}/inc", window_days=120)
-    job.run(raw, max_windows=3)
+    unpublished = job.run(raw, max_windows=3, publish=False)
+    assert not unpublished.exists()
     first = job.done_windows()
     assert len(first) == 3
     again = loading.IncrementalLoad(spark, f"{scratch}/inc", window_days=120)
