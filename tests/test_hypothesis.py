@@ -40,3 +40,24 @@ def test_u_counts_pairs_with_ties(spark, yes, no):
     assert 0 <= r.u_statistic <= len(yes) * len(no)
     assert (r.n_responders, r.n_non_responders) == (len(yes), len(no))
     assert r.p_value is not None and 0.0 <= r.p_value <= 1.0
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(-50, 400), min_size=1, max_size=40))
+def test_box_stats_match_numpy(spark, values):
+    import numpy as np
+    from cytocohort.operators import boxstats
+    xs = [v / 8.0 for v in values]
+    obs = spark.createDataFrame([("b_cell", "yes", x, f"s{i}") for i, x in enumerate(xs)],
+                                "population string, response string, percentage double, sample string")
+    stats = boxstats.box_stats(obs)
+    r = stats.first()
+    q1, med, q3 = np.percentile(xs, [25, 50, 75])
+    iqr = q3 - q1
+    low = min(q1, min(x for x in xs if x >= q1 - 1.5 * iqr))
+    high = max(q3, max(x for x in xs if x <= q3 + 1.5 * iqr))
+    assert r.n == len(xs)
+    for got, want in ((r.q1, q1), (r.median, med), (r.q3, q3), (r.whisker_low, low), (r.whisker_high, high)):
+        assert math.isclose(got, want, rel_tol=1e-12, abs_tol=1e-12)
+    outliers = sorted(o.percentage for o in boxstats.box_outliers(obs, stats).collect())
+    assert outliers == sorted(x for x in xs if x < r.whisker_low or x > r.whisker_high)
