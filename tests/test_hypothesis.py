@@ -61,3 +61,26 @@ def test_box_stats_match_numpy(spark, values):
         assert math.isclose(got, want, rel_tol=1e-12, abs_tol=1e-12)
     outliers = sorted(o.percentage for o in boxstats.box_outliers(obs, stats).collect())
     assert outliers == sorted(x for x in xs if x < r.whisker_low or x > r.whisker_high)
+
+
+# White space of every kind Python strips, a zero-width space it does not, and text around integers.
+_ALPHABET = (" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2003\u200a\u200b\u2028\u202f\u205f\u3000"
+             "0123456789+-.,eE_aZ\uff15\u0663")
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=_ALPHABET, max_size=8), min_size=1, max_size=60))
+def test_cleaning_matches_python_rules(spark, texts):
+    import re
+    from cytocohort.functions.text import clean, int_is_valid, parse_int
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(
+        "s", clean("s").alias("c"), parse_int("s").alias("v"), int_is_valid("s").alias("ok"))
+    for r in df.collect():
+        stripped = r.s.strip()
+        assert r.c == (stripped or None), repr(r.s)
+        plain = re.fullmatch(r"[+-]?[0-9]+", stripped) is not None
+        value = int(stripped) if plain else None
+        if value is not None and not -2**63 <= value < 2**63:
+            value = None
+        assert r.v == value, repr(r.s)
+        assert r.ok == (stripped == "" or value is not None), repr(r.s)
