@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.operators.exact import distribution_chunk
 
+# These functions run inside Python workers; ship their code with the task, so
+# the workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _INT64_MAX = 2**63 - 1
 # Values of u computed by one task.
 CHUNK = 50_000

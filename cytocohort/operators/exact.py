@@ -15,25 +15,35 @@ on the size of the larger arm.
 from __future__ import annotations
 
 import math
+import sys
 from fractions import Fraction
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# These functions run inside Python workers; ship their code with the task, so
+# the workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest smaller-arm size for which the exact test is used.
 MAX_SMALL_ARM = 8
 
 
-@lru_cache(maxsize=None)
+# Per-process caches; plain dictionaries so they travel with the pickled code.
+_TABLES: dict[int, tuple[int, ...]] = {}
+_DENOMINATORS: dict[int, tuple[int, ...]] = {}
+
+
 def _period(m: int) -> int:
     return math.lcm(*range(1, m + 1)) if m > 0 else 1
 
 
-@lru_cache(maxsize=None)
 def _partition_table(m: int) -> tuple[int, ...]:
     """P_m(w) for 0 <= w < period * (m + 1): partitions of at most w into parts <= m."""
+    if m in _TABLES:
+        return _TABLES[m]
     size = _period(m) * (m + 2)
     p = [0] * size
     p[0] = 1
@@ -44,7 +54,8 @@ def _partition_table(m: int) -> tuple[int, ...]:
     for w in range(size):
         total += p[w]
         cumulative.append(total)
-    return tuple(cumulative)
+    _TABLES[m] = tuple(cumulative)
+    return _TABLES[m]
 
 
 def partitions_up_to(m: int, v: int) -> int:
@@ -118,16 +129,18 @@ def exact_p_series(n1: pd.Series, n2: pd.Series, u2: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@lru_cache(maxsize=None)
 def _denominator(m: int) -> tuple[int, ...]:
     """Coefficients of prod_{i=1..m} (1 - q**i)."""
+    if m in _DENOMINATORS:
+        return _DENOMINATORS[m]
     d = [1]
     for i in range(1, m + 1):
         nxt = d + [0] * i
         for j, v in enumerate(d):
             nxt[j + i] -= v
         d = nxt
-    return tuple(d)
+    _DENOMINATORS[m] = tuple(d)
+    return _DENOMINATORS[m]
 
 
 def _numerator(m: int, big: int) -> dict[int, int]:
