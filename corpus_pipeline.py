@@ -9,7 +9,6 @@ than the stage at hand. The last stage returns the mix: each document once per t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cytocohort.llm import decontaminate, mixing, neardup, pii, quality
 from cytocohort.session import materialize
@@ -57,10 +56,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the weighted mix; one that is taken twice is returned twice."""
-    taken = mixing.mix(docs).where("taken > 0").select("doc_id", F.expr("CAST(taken / size AS INT)").alias("times"))
-    times = materialize(taken.groupBy("doc_id").agg(F.max("times").alias("times")), "times")
-    # A row without doc_id is not matched, as nothing names it in the mix.
-    return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    return mixing.mixed(docs)
 
 
 STAGES = [

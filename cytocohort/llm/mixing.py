@@ -64,20 +64,24 @@ def _crossing(sums: DataFrame, bucket: str) -> DataFrame:
     return upto.where((F.col("upto") >= F.col("need")) & (F.col("upto") - F.col("words") < F.col("need")))
 
 
-def mix(docs: DataFrame, **settings) -> DataFrame:
-    """How many words of each document a weighted mix of its sources takes.
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Adds what the mix looks at: mix_source, mix_size and mix_spot, the document's place on the line."""
+    return docs.withColumns({
+        # Tells a NULL source from every string.
+        "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
+        "mix_size": word_count(F.col("text")),
+        "mix_spot": F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(BUCKETS * BUCKETS))})
 
-    ``docs`` has doc_id, source and text; ``settings`` go to :func:`source_targets`. One row per
-    input row: doc_id, size, source_size, target, taken. A document is taken whole, 0, 1 or 2
-    times. NULL and empty texts have size 0 and are never taken; rows with equal doc_id are taken
-    alike; an empty table gives no rows. A NULL source is a source of its own, after all others.
+
+def mixing_plan(sized: DataFrame, **settings) -> DataFrame:
+    """Per source: source_size, target, how often all its documents are taken, and the threshold below
+    which they are taken once more.
+
+    ``sized`` has mix_source, mix_size and mix_spot; ``settings`` go to :func:`source_targets`.
     """
-    spot = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(BUCKETS * BUCKETS))
-    # The source's own text stays apart from the key, which tells NULL from every string.
-    slim = materialize(docs.select(
-        "doc_id", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
-        word_count(F.col("text")).alias("size"), spot.alias("spot")), "mix-sizes")
-    coarse = materialize(slim.groupBy("source_key", F.floor(F.col("spot") / BUCKETS).alias("coarse"))
+    sized = sized.select(F.col("mix_source").alias("source_key"), F.col("mix_size").alias("size"),
+                         F.col("mix_spot").alias("spot"))
+    coarse = materialize(sized.groupBy("source_key", F.floor(F.col("spot") / BUCKETS).alias("coarse"))
                          .agg(F.sum("size").alias("words")), "mix-buckets")
     source = F.when(F.col("source_key") != "", F.substring(F.col("source_key"), 2, 2**31 - 1))
     targets = source_targets(coarse.groupBy("source_key").agg(F.sum("words").alias("source_size"))
@@ -91,13 +95,41 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     edge = materialize(_crossing(coarse.join(budgets.select("source_key", "need"), "source_key"), "coarse")
                        .select("source_key", F.col("coarse").alias("edge"),
                                (F.col("need") - F.col("upto") + F.col("words")).alias("need")), "mix-edges")
-    fine = (slim.join(edge, "source_key").where(F.floor(F.col("spot") / BUCKETS) == F.col("edge"))
+    fine = (sized.join(edge, "source_key").where(F.floor(F.col("spot") / BUCKETS) == F.col("edge"))
             .groupBy("source_key", "edge", "need", F.col("spot").alias("fine")).agg(F.sum("size").alias("words")))
     # The last document goes in when that ends nearer to the budget than leaving it out.
     nearer = F.col("upto") - F.col("need") <= F.col("need") - F.col("upto") + F.col("words")
     last = _crossing(fine, "fine").select("source_key", (F.col("fine") + nearer.cast("long")).alias("threshold"))
-    plan = materialize(budgets.join(last, "source_key", "left"), "mix-plan")
-    extra = (F.col("spot") < F.coalesce(F.col("threshold"), F.lit(0))).cast("long")
-    return slim.join(plan, "source_key").select(
-        "doc_id", "size", F.col("source_size").cast("long").alias("source_size"), "target",
-        (F.col("size") * (F.col("rounds") + extra)).cast("long").alias("taken"))
+    return materialize(budgets.join(last, "source_key", "left").select(
+        F.col("source_key").alias("mix_source"), F.col("source_size").cast("long").alias("source_size"), "target",
+        F.col("rounds").alias("mix_rounds"), F.coalesce("threshold", F.lit(0)).alias("mix_threshold")), "mix-plan")
+
+
+def _times() -> Column:
+    return F.when(F.col("mix_size") > 0, F.col("mix_rounds") + (F.col("mix_spot") < F.col("mix_threshold")).cast("long")).otherwise(0)
+
+
+def mix(docs: DataFrame, **settings) -> DataFrame:
+    """How many words of each document a weighted mix of its sources takes.
+
+    ``docs`` has doc_id, source and text; ``settings`` go to :func:`source_targets`. One row per
+    input row: doc_id, size, source_size, target, taken. A document is taken whole, 0, 1 or 2
+    times. NULL and empty texts have size 0 and are never taken; rows with equal doc_id are taken
+    alike; an empty table gives no rows. A NULL source is a source of its own, after all others.
+    """
+    sized = materialize(_with_keys(docs.select("doc_id", "source", "text"))
+                        .select("doc_id", "mix_source", "mix_size", "mix_spot"), "mix-sizes")
+    return sized.join(mixing_plan(sized, **settings), "mix_source").select(
+        "doc_id", F.col("mix_size").alias("size"), "source_size", "target", (F.col("mix_size") * _times()).alias("taken"))
+
+
+def mixed(docs: DataFrame, **settings) -> DataFrame:
+    """The documents of the mix that :func:`mix` describes, each as often as it is taken.
+
+    Only the small plan of the sources is joined to the documents, so their texts stay where they are.
+    """
+    sized = materialize(_with_keys(docs.select("doc_id", "source", "text"))
+                        .select("mix_source", "mix_size", "mix_spot"), "mix-sizes")
+    plan = mixing_plan(sized, **settings).select("mix_source", "mix_rounds", "mix_threshold")
+    taken = _with_keys(docs).join(plan, "mix_source").withColumn("mix_times", _times()).where("mix_times > 0")
+    return taken.withColumn("mix_times", F.explode(F.sequence(F.lit(1), F.col("mix_times").cast("int")))).select(docs.columns)

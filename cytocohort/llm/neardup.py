@@ -10,8 +10,9 @@ about one arrival per shingle.
 Documents that agree in all registers of a band are candidates. Each bucket first ties its
 members to one of them; candidates are verified by the exact Jaccard similarity of their
 shingle sets, and verified links form classes. Members that did not join the largest class of
-a bucket are then compared with every member of other classes in it, so no link between
-different texts is lost, while the pairs within a class of copies are never listed.
+a bucket are then compared with a few members of each other class in it, and those that are still
+apart with all of them, so no link between different texts is lost, while the pairs within a
+class of copies are never listed.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.8
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 48, 7
 REGISTERS = BANDS * ROWS
 LONGEST_BLOCK = 64
+SAMPLES = 8
+COUNTERS = 2**18
 
 
 def prob_minhash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets: int,
@@ -109,18 +112,73 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": np.array(same, float)})
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def _with_prefixes(sets: DataFrame, least: float) -> DataFrame:
+    """Per document the shingles of which a similar one must share at least one: doc_id, n, prefix.
+
+    Under any order of all shingles, two sets with a Jaccard similarity of ``least`` or more share one of
+    the first n - least * n + 1 of either. Putting rare shingles first makes that a sharp test:
+    documents that merely share a passage differ in their rare ones. How common a shingle is comes
+    from a table of ``COUNTERS`` sums, whose size does not depend on the data.
+    """
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for own in batch["shingles"]:
+                np.add.at(total, (np.frombuffer(own, np.uint64) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    sums = sets.mapInPandas(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(COUNTERS, np.int64)
+    common[sums["counter"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for own in batch["shingles"]:
+                own = np.frombuffer(own, np.uint64)
+                rare = np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]))
+                out.append(own[rare[: len(own) - int(np.ceil(least * len(own) - 1e-9)) + 1]].view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(b) // 8 for b in batch["shingles"]], "prefix": out})
+
+    return materialize(sets.mapInPandas(cut, "doc_id long, n long, prefix array<long>"), "prefixes")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have an exact Jaccard similarity of at least ``least``."""
-    pairs = materialize(pairs.distinct(), "pairs")
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # The two sides name different texts, so a document that occurs twice counts once here.
-    sets = materialize(docs.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                       .mapInPandas(_shingled, "doc_id long, shingles binary"), "shingle-sets")
     x, y = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     scored = pairs.join(x, "a").join(y, "b").mapInPandas(_similar, "a long, b long, similarity double")
     return materialize(scored.where(F.col("similarity") >= least).select("a", "b"), "links")
 
 
+def _open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets whose members are not all of one class: bucket, id, class, main.
+
+    ``main`` is the largest class of the bucket.
+    """
+    tied = components(links)
+    classed = materialize(members.join(tied, members["id"] == tied["node"], "left")
+                          .select("bucket", "id", F.coalesce("component", "id").alias("class")), "classed")
+    counts = classed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    mixed = (counts.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("k"))
+             .where("k > 1").drop("k"))
+    return materialize(classed.join(mixed, "bucket"), "open-buckets")
+
+
+def _across(left: DataFrame, right: DataFrame, tested: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs (a < b) of one bucket and different classes that can be similar and are not ``tested``."""
+    apart = left.select("bucket", F.col("id").alias("a"), F.col("class").alias("of_a"), F.col("n").alias("n_a"),
+                        F.col("prefix").alias("of_this"))
+    others = right.select("bucket", F.col("id").alias("b"), F.col("class").alias("of_b"), F.col("n").alias("n_b"),
+                          F.col("prefix").alias("of_that"))
+    possible = ((F.col("of_a") != F.col("of_b")) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(least) - 1e-9)
+                & F.arrays_overlap("of_this", "of_that"))
+    pairs = apart.join(others, (apart["bucket"] == others["bucket"]) & possible).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return materialize(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+
+
 def duplicate_classes(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """The class of near-duplicates of every document: doc_id, class_id (its smallest doc_id).
 
@@ -142,22 +200,26 @@ def duplicate_classes(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFra
     hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
     shared = materialize(buckets.join(hubs.select("bucket", "hub"), "bucket"), "buckets")
 
-    links = _verified(shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")), text, least)
+    # The sets are joined with their documents in one way at all sizes, by a merge join.
+    nodes = shared.select(F.col("id").alias("doc_id")).distinct()
+    sets = materialize(text.join(nodes.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                       .mapInPandas(_shingled, "doc_id long, shingles binary"), "shingle-sets")
+
+    pairs = materialize(shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    links, tested = _verified(pairs, sets, least), pairs
+    left = _open_buckets(shared.select("bucket", "id"), links)
+    prefixes = _with_prefixes(sets.join(left.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), least)
+    described = left.join(prefixes.withColumnRenamed("doc_id", "id"), "id")
+    # Most documents outside the largest class are near some of its members, so try a few first.
+    some = described.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(SAMPLES))).groupBy("bucket", "class", "turn").agg(
+        F.min(F.struct("id", "n", "prefix")).alias("one")).select("bucket", "class", "one.*")
+    pairs = _across(described.where("class != main"), some, tested, least)
+    links, tested = links.union(_verified(pairs, sets, least)), tested.union(pairs)
+    # What is still apart is compared with every member of the other classes.
+    left = _open_buckets(left.select("bucket", "id"), links).join(prefixes.withColumnRenamed("doc_id", "id"), "id")
+    links = links.union(_verified(_across(left.where("class != main"), left, tested, least), sets, least))
+
     tied = components(links)
-    classed = materialize(shared.join(tied, shared["id"] == tied["node"], "left")
-                          .select("bucket", "id", F.coalesce("component", "id").alias("class")), "classed")
-    counts = classed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-    mixed = (counts.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("k"))
-             .where("k > 1").drop("k"))
-    open_buckets = materialize(classed.join(mixed, "bucket"), "open-buckets")
-    apart = open_buckets.where("class != main").select("bucket", F.col("id").alias("a"), F.col("class").alias("of_a"))
-    others = open_buckets.select("bucket", F.col("id").alias("b"), F.col("class").alias("of_b"))
-    crossing = apart.join(others, "bucket").where("of_a != of_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    tested = shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    late = _verified(crossing.distinct().join(tested, ["a", "b"], "left_anti"), text, least)
-
-    tied = components(links.union(late)) if late.head(1) else tied
     classes = copies.join(tied, copies["first"] == tied["node"], "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "first")).alias("class_id"))
     return classes.union(named.where("text IS NULL").select("doc_id", F.col("doc_id").alias("class_id")).distinct()
