@@ -1,11 +1,13 @@
 """Command line: run one query over a folder of tables and show or save its rows.
 
     python -m cytocohort QUERY TABLES_DIR [--out PATH] [--show N] [--master URL]
+    python -m cytocohort load_csv CSV_PATH STORE_DIR [--master URL]
 
 QUERY is any function of ``cytocohort.plans.queries`` taking (spark, tables_dir),
 for example responder_stats, frequency_table, store_tables or analysis_outputs.
 With --out the result is written as CSV with a header; otherwise the first rows
-are printed.
+are printed. load_csv loads a CSV export, or a folder of them, into the tables of a
+store and prints how many rows each has.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from cytocohort.plans import queries
+from cytocohort.plans import loading, queries
 from cytocohort.session import build_session
 from cytocohort.sources.exports import write_csv
 
@@ -29,7 +31,21 @@ def available() -> list[str]:
     )
 
 
+def load(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="cytocohort load_csv")
+    parser.add_argument("csv_path")
+    parser.add_argument("store_dir")
+    parser.add_argument("--master", help="Spark master URL; by default the one the launcher sets")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    loading.store_counts(spark, loading.load_csv(spark, args.csv_path, args.store_dir)).show(truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["load_csv"]:
+        return load(argv[1:])
     parser = argparse.ArgumentParser(prog="cytocohort", description=__doc__.split("\n")[0])
     parser.add_argument("query", choices=available(), metavar="QUERY")
     parser.add_argument("tables_dir")

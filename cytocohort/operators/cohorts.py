@@ -71,12 +71,11 @@ def subset_summary(samples: DataFrame) -> DataFrame:
     one row per baseline sample, so sample counts are plain row counts; subjects
     are collapsed once and counted per response and per sex with grouping sets.
     """
-    by_sample = (
-        samples.groupingSets([[], ["project"]], "project")
-        .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"))
-        .select(F.when(F.col("_gid") == 1, F.lit("total_samples")).otherwise(F.lit("samples_by_project"))
-                .alias("section"), F.col("project").alias("group_value"), "n")
-    )
+    # An aggregate without groups has a row, 0, even for an empty baseline.
+    total = samples.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("total_samples").alias("section"), F.lit(None).cast("string").alias("group_value"), "n")
+    by_sample = total.unionByName(samples.groupBy("project").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("samples_by_project").alias("section"), F.col("project").alias("group_value"), "n"))
     by_subject = (
         baseline_subjects(samples).groupingSets([["response"], ["sex"]], "response", "sex")
         .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from cytocohort.operators.exact import distribution_chunk
 # the workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_INT64_MAX = 2**63 - 1
+_LARGEST = 10**38 - 1
 # Values of u computed by one task.
 CHUNK = 50_000
 
@@ -32,7 +33,7 @@ def exact_distribution(groups: DataFrame, keys: list[str], chunk: int = CHUNK) -
     own, so even a group with a very large arm never lands in one task.
     """
     key_types = ", ".join(f"{k} {dict(groups.dtypes)[k]}" for k in keys)
-    schema = f"{key_types}, u bigint, n_splits bigint, probability double"
+    schema = f"{key_types}, u bigint, n_splits decimal(38,0), probability double"
     top = F.col("n_responders") * F.col("n_non_responders")
     chunks = groups.select(
         *keys, "n_responders", "n_non_responders",
@@ -49,7 +50,10 @@ def exact_distribution(groups: DataFrame, keys: list[str], chunk: int = CHUNK) -
                 total = math.comb(n1 + n2, n1)
                 out = {k: [getattr(row, k)] * len(counts) for k in keys}
                 out["u"] = np.arange(start, stop, dtype=np.int64)
-                out["n_splits"] = pd.array([c if c <= _INT64_MAX else None for c in counts], dtype="Int64")
+                if max(counts) > _LARGEST:
+                    group = ", ".join(f"{k}={getattr(row, k)}" for k in keys)
+                    raise OverflowError(f"a number of splits has more than 38 digits in group {group}")
+                out["n_splits"] = [Decimal(c) for c in counts]
                 out["probability"] = np.array([c / total for c in counts], dtype=np.float64)
                 yield pd.DataFrame(out)
 

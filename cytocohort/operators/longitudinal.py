@@ -41,7 +41,7 @@ def share_change_from_baseline(cohort_rows: DataFrame, baseline: int = 0) -> Dat
     )
     base = per_time.filter(F.col("time_from_treatment_start") == baseline).select(
         "subject", "population", F.col("pct").alias("baseline_pct"))
-    later = per_time.filter(F.col("time_from_treatment_start") != baseline)
+    later = per_time.filter(F.col("time_from_treatment_start") > baseline)
     return later.join(base, ["subject", "population"]).select(
         "subject", "population", "time_from_treatment_start", "response", "baseline_pct", "pct",
         (F.col("pct") - F.col("baseline_pct")).alias("change"))

@@ -7,10 +7,9 @@ task. Instead:
 
 1. observations are reduced to one row per (group, distinct value) with the
    count of each arm, which aggregates partially before the shuffle;
-2. when there are more distinct values than one task should sort, they are
-   range-partitioned on (group, value), with bounds taken from a sample, so every
-   partition holds a balanced, contiguous slice and a large group spreads over
-   many partitions (smaller inputs use one window per group);
+2. the distinct values are range-partitioned on (group, value), with bounds taken
+   from a sample, so every partition holds a balanced, contiguous slice and a
+   large group spreads over many partitions;
 3. a window over (partition, group) gives running counts inside each slice, and a
    window over the small per-slice totals gives each slice's offset.
 
@@ -27,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cytocohort.schema import ARMS
+from cytocohort.session import materialize
+
 
 def value_counts(obs: DataFrame, groups: list[str], value: str = "percentage",
                  arm: str = "response", arms: tuple[str, str] = ARMS) -> DataFrame:
@@ -41,50 +42,37 @@ def value_counts(obs: DataFrame, groups: list[str], value: str = "percentage",
     )
 
 
-# Below this many distinct values in all, one window per group is used: a group
-# then holds at most this many rows, which one task sorts easily.
-SMALL_RANKING = 2_000_000
-
-
-def value_ranks(counts: DataFrame, groups: list[str], partitions: int | None = None,
-                small: int = SMALL_RANKING) -> DataFrame:
+def value_ranks(counts: DataFrame, groups: list[str], partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values with arm counts (a, b) and the counts strictly below (a_before, b_before).
 
-    ``counts`` is the output of ``value_counts``, best already written once, since
-    its size is checked first. At most ``small`` rows are ranked with one window
-    per group; more are ranked in range slices. ``partitions`` is the number of
-    slices, by default the session's shuffle partitions, and forces slicing.
+    ``counts`` is the output of ``value_counts``. ``partitions`` is the number of slices, by default
+    the session's shuffle partitions. The sliced rows are written once, because two branches
+    read them and both must see the same slices.
     """
-    d = counts.filter(F.col("v").isNotNull())
-    if partitions is None and d.count() <= small:
-        before = Window.partitionBy(*groups).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-        return d.select(
-            *groups, "v", "a", "b",
-            F.coalesce(F.sum("a").over(before), F.lit(0)).alias("a_before"),
-            F.coalesce(F.sum("b").over(before), F.lit(0)).alias("b_before"),
-        )
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = d.repartitionByRange(n, *[F.col(g) for g in groups], F.col("v")).withColumn(
-        "_slice", F.spark_partition_id())
-    inside = Window.partitionBy("_slice", *groups).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_slice", *groups)
-    local = sliced.select(
-        *groups, "v", "a", "b", "_slice",
-        F.coalesce(F.sum("a").over(inside), F.lit(0)).alias("_a_in"),
-        F.coalesce(F.sum("b").over(inside), F.lit(0)).alias("_b_in"),
-        F.sum("a").over(whole).alias("_sa"),
-        F.sum("b").over(whole).alias("_sb"),
-    )
+    sliced = materialize(
+        counts.filter(F.col("v").isNotNull()).select(*groups, "v", "a", "b")
+        .repartitionByRange(n, *[F.col(g) for g in groups], F.col("v"))
+        .withColumn("_slice", F.spark_partition_id()), "value-slices")
     # One row per (slice, group): bounded by the number of slices times the groups a slice meets.
-    totals = local.groupBy("_slice", *groups).agg(F.first("_sa").alias("_sa"), F.first("_sb").alias("_sb"))
+    totals = sliced.groupBy("_slice", *groups).agg(F.sum("a").alias("_sa"), F.sum("b").alias("_sb"))
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *groups, "_slice",
+        *[F.col(g).alias(f"_{g}") for g in groups], F.col("_slice").alias("_at"),
         F.coalesce(F.sum("_sa").over(earlier), F.lit(0)).alias("_a_off"),
         F.coalesce(F.sum("_sb").over(earlier), F.lit(0)).alias("_b_off"),
     )
-    return local.join(offsets, ["_slice", *groups]).select(
+    inside = Window.partitionBy("_slice", *groups).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.select(
+        *groups, "v", "a", "b", "_slice",
+        F.coalesce(F.sum("a").over(inside), F.lit(0)).alias("_a_in"),
+        F.coalesce(F.sum("b").over(inside), F.lit(0)).alias("_b_in"),
+    )
+    same = F.col("_slice") == F.col("_at")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    return local.join(offsets, same).select(
         *groups, "v", "a", "b",
         (F.col("_a_in") + F.col("_a_off")).alias("a_before"),
         (F.col("_b_in") + F.col("_b_off")).alias("b_before"),

@@ -69,8 +69,11 @@ def asymptotic(n1: Column, n2: Column, u: Column, ties: Column) -> tuple[Column,
     """(z, p) of the normal approximation with tie and continuity corrections."""
     n1d, n2d = n1.cast("double"), n2.cast("double")
     n = n1d + n2d
+    # With a single distinct value sigma is 0; rounding would hide that for large groups.
+    size = (n1 + n2).cast("decimal(12,0)")
+    constant = F.coalesce(ties.cast("decimal(38,0)") == size * size * size - size, F.lit(False))
     sigma = F.sqrt(n1d * n2d / F.lit(12.0) * (n + F.lit(1.0) - F.try_divide(ties.cast("double"), n * (n - 1))))
-    z = F.when(sigma > 0, (F.abs(u - n1d * n2d / F.lit(2.0)) - F.lit(0.5)) / sigma)
+    z = F.when(~constant & (sigma > 0), (F.abs(u - n1d * n2d / F.lit(2.0)) - F.lit(0.5)) / sigma)
     p = (
         F.when(u.isNull(), F.lit(None).cast("double"))
         .when(z.isNull() | (z <= 0), F.lit(1.0))
@@ -99,17 +102,14 @@ def comparison(obs: DataFrame, groups: list[str], arms: tuple[str, str] = ARMS,
         & (F.least("n_responders", "n_non_responders") <= F.lit(MAX_SMALL_ARM))
         & (F.col("ties_t") == 0)
     )
-    # One row per group: small, written once so the checks below do not recompute it.
+    # One row per group: small, written once so the columns below do not recompute it.
     out = materialize(out.withColumn("exact", exact), "comparison-groups")
     z, p_asym = asymptotic(F.col("n_responders"), F.col("n_non_responders"), F.col("u_statistic"),
                            F.col("ties_t"))
-    if out.filter("exact").limit(1).count():
-        # The UDF only sees qualifying groups; the others get NULL inputs.
-        on = F.col("exact")
-        p_exact = exact_p_udf(F.when(on, F.col("n_responders")), F.when(on, F.col("n_non_responders")),
-                              F.when(on, F.col("u2").cast("double")))
-    else:
-        p_exact = F.lit(None).cast("double")
+    # The UDF only sees qualifying groups; the others get NULL inputs.
+    on = F.col("exact")
+    p_exact = exact_p_udf(F.when(on, F.col("n_responders")), F.when(on, F.col("n_non_responders")),
+                          F.when(on, F.col("u2").cast("double")))
     return out.select("*", z.alias("z"), p_asym.alias("p_asymptotic"), p_exact.alias("p_exact")).withColumn(
         "p_value", F.when(F.col("exact"), F.col("p_exact")).otherwise(F.col("p_asymptotic")))
 

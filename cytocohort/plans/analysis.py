@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cytocohort.operators import boxstats, cohorts, master, ranktest
 from cytocohort.plans.loading import STORE_TABLES, store_tables
 from cytocohort.sources.exports import read_csv_table, write_csv
-from cytocohort.sources.files import is_complete
+from cytocohort.sources.files import exists, is_complete
 from cytocohort.sources.store import Store
 from cytocohort.sources.tables import StoreMissing, read_trial_tables, table_path
 from cytocohort.session import materialize
@@ -26,8 +26,9 @@ def cohort_rows(subjects: DataFrame, samples: DataFrame, counts: DataFrame, coho
 
 
 def baseline_rows(subjects: DataFrame, samples: DataFrame, counts: DataFrame, cohort=cohorts.COHORT) -> DataFrame:
-    """Baseline cohort master rows."""
-    return cohorts.baseline_filter(cohort_rows(subjects, samples, counts, cohort))
+    """Baseline cohort master rows; other timepoints are dropped before the joins."""
+    at_start = cohorts.cohort_sample_filter(cohort) & (F.col("time_from_treatment_start") == 0)
+    return master.shares(subjects, samples, counts, cohorts.cohort_subject_filter(cohort), at_start)
 
 
 def analysis_outputs(spark: SparkSession, subjects: DataFrame, samples: DataFrame, counts: DataFrame,
@@ -81,7 +82,7 @@ def export_csv(spark: SparkSession, frequencies: DataFrame, stats: DataFrame, ou
     return read_csv_table(spark, f"{out_dir}/responder_stats", STATS_CSV_SCHEMA)
 
 
-_MASTER_CACHE: dict[tuple[str, str, str], DataFrame] = {}
+_MASTER_CACHE: dict[tuple[str, str, str], tuple[DataFrame, str | None]] = {}
 
 
 def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame | None = None,
@@ -112,13 +113,15 @@ def dashboard_master(spark: SparkSession, tables_root: str, exports: DataFrame |
 
         def loader():
             return tuple(store.read(n) for n in STORE_TABLES)
-    cached = _MASTER_CACHE.get(key)
-    if cached is None:
+    cached, path = _MASTER_CACHE.get(key, (None, None))
+    if cached is None or path and not exists(spark, path):
+        path = None
         shares = master.shares(*loader())
         if cache_root:
-            shares.write.mode("errorifexists").parquet(f"{cache_root}/master")
-            cached = spark.read.parquet(f"{cache_root}/master")
+            path = f"{cache_root}/master"
+            shares.write.mode("errorifexists").parquet(path)
+            cached = spark.read.parquet(path)
         else:
             cached = shares.persist(StorageLevel.MEMORY_AND_DISK)
-        _MASTER_CACHE[key] = cached
+        _MASTER_CACHE[key] = cached, path
     return cached

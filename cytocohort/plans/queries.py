@@ -17,7 +17,7 @@ from cytocohort.operators import (
 )
 from cytocohort.plans import analysis, loading, merging
 from cytocohort.schema import SHARE_COLUMNS
-from cytocohort.session import materialize, workspace
+from cytocohort.session import made_folders, materialize, workspace
 from cytocohort.sources.exports import export_lines, write_csv
 from cytocohort.sources.files import is_complete, is_file
 from cytocohort.streaming import CountFeedStream, LineStream, SubjectUpdateStream
@@ -169,7 +169,7 @@ def load_counts(spark, d):
 
 
 def incremental_load(spark, d):
-    """Loads the export files in arrival windows, exactly once each; rows per table."""
+    """Loads the export files as they arrive, exactly once each; rows per table."""
     job = loading.IncrementalLoad(spark, workspace(spark, "incremental-load"))
     store = job.run(raw_lines(spark, d))
     return loading.store_counts(spark, store)
@@ -213,11 +213,21 @@ def distinct_samples(spark, d):
     return master.distinct_samples(freq, analysis.baseline_rows(*tables(spark, d)))
 
 
+_DASHBOARDS: dict[tuple[str, str], tuple[str, str]] = {}
+
+
 def dashboard_master(spark, d):
-    """The dashboard's master relation, built from the exports when the store is absent."""
+    """The dashboard's master relation, built from the exports when the store is absent.
+
+    Store and master are built once per table folder and session, and again only after their folders
+    have been removed.
+    """
+    key = (spark.sparkContext.applicationId, d)
+    if not set(_DASHBOARDS.get(key, [""])) <= set(made_folders()):
+        _DASHBOARDS[key] = workspace(spark, "dashboard-store"), workspace(spark, "dashboard-master")
+    store, cache = _DASHBOARDS[key]
     exports = lines(spark, d) if _has(spark, d, "trial_rows") else None
-    return analysis.dashboard_master(spark, d, exports, workspace(spark, "dashboard-store"),
-                                     workspace(spark, "dashboard-master")).select(*SHARE_COLUMNS)
+    return analysis.dashboard_master(spark, d, exports, store, cache).select(*SHARE_COLUMNS)
 
 
 def _has(spark, d, name):

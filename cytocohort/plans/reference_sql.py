@@ -617,7 +617,7 @@ SELECT project, population, n1 AS n_responders, n2 AS n_non_responders, u AS u_s
 FROM final WHERE p_exact IS NOT NULL
 """
 MWU_EXACT_DISTRIBUTION = f"""WITH {_MASTER}, {_comparison(("project",), "responders", "AND project IS NOT NULL")}
-SELECT project, population, x AS u, TRY_CAST(c AS BIGINT) AS n_splits,
+SELECT project, population, x AS u, CAST(c AS DECIMAL(38, 0)) AS n_splits,
        CAST(c AS DOUBLE) / CAST(sum(c) OVER (PARTITION BY project, population) AS DOUBLE) AS probability
 FROM e8
 """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,8 +25,23 @@ def export_lines(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files below ``path`` by the text of their first line."""
+    first = (spark.read.option("recursiveFileLookup", True).text(path).select(F.col("_metadata.file_path").alias("file"), "value",
+                                          F.col("_metadata.file_block_start").alias("block"),
+                                          F.monotonically_increasing_id().alias("pos"))
+             .where("block = 0").groupBy("file").agg(F.min_by("value", "pos").alias("header")))
+    found: dict[str, list[str]] = {}
+    for row in sorted(first.collect()):
+        found.setdefault(row["header"], []).append(unquote(row["file"]))
+    return found
+
+
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV exports with a header, every field as text, keeping file order.
+    """Read CSV exports with a header each, every field as text, keeping file order.
+
+    Columns are found by each file's own header, so their order may differ between files; a file
+    without one of the export fields is an error.
 
     ``row_seq`` orders lines by file path and then by position in the file. The
     position comes from the split's start offset and the line's index within the
@@ -33,22 +51,27 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"export input not found: {path}")
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-        .option("inferSchema", False).option("mode", "PERMISSIVE").option("emptyValue", "")
-        .csv(path)
-    )
-    # Lines inside one task come in file order, and the id grows by one per line
-    # within a task, so a line's place in its split is its id minus the split's first id.
-    # Parsed once into a Parquet stage, so the files are read a single time. Only the
-    # export fields are kept: extra columns are ignored and may have any header text.
-    present = [c for c in EXPORT_FIELDS if c in raw.columns]
-    ordered = materialize(raw.select(
-        *[F.col(f"`{c}`") for c in present],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    ), "csv-lines")
+    reader = (spark.read.option("recursiveFileLookup", True).option("header", True).option("escape", '"').option("multiLine", multi_line)
+              .option("inferSchema", False).option("mode", "PERMISSIVE").option("emptyValue", ""))
+    # Spark gives one header to all files of a read, so files are read by header. Lines inside one
+    # task come in file order, and the id grows by one per line within a task, so a line's place in
+    # its split is its id minus the split's first id. Parsed once into a Parquet stage; extra
+    # columns are ignored and may have any header text.
+    parts = []
+    for header, files in _headers(spark, path).items():
+        raw = reader.csv(files)
+        missing = [c for c in EXPORT_FIELDS if c not in raw.columns]
+        if missing:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}; its header is {header!r}")
+        parts.append(raw.select(
+            *[F.col(f"`{c}`") for c in EXPORT_FIELDS],
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+        ))
+    if not parts:
+        raise ValueError(f"no header line in {path}")
+    ordered = materialize(reduce(DataFrame.unionByName, parts), "csv-lines")
     # One row per split: small, bounded by the number of input splits.
     splits = ordered.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0")
@@ -58,9 +81,6 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     ranked = ordered.join(splits, ["_file", "_block"]).withColumn(
         "row_seq", (F.col("_off") + F.col("_pos") - F.col("_p0") + F.lit(1)).cast("bigint")
     )
-    missing = [c for c in EXPORT_FIELDS if c not in raw.columns]
-    for c in missing:
-        ranked = ranked.withColumn(c, F.lit(None).cast("string"))
     return export_lines(ranked)
 
 

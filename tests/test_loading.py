@@ -22,21 +22,23 @@ def test_quarantine_laws(spark, sf001):
 def test_incremental_load_resumes_and_matches_full_load(spark, scratch, data_root):
     d = f"{data_root}/sf0.001"
     raw = queries.raw_lines(spark, d)
-    job = loading.IncrementalLoad(spark, f"{scratch}/inc", window_days=120)
-    unpublished = job.run(raw, max_windows=3, publish=False)
+    # Half of the files land late, among them some older than files that are loaded by then.
+    landed = raw.where(F.crc32(F.col("batch_file").cast("binary")) % 2 == 0)
+    job = loading.IncrementalLoad(spark, f"{scratch}/inc")
+    unpublished = job.run(landed, max_files=3, publish=False)
     assert not unpublished.exists()
-    first = job.done_windows()
-    assert len(first) == 3
-    again = loading.IncrementalLoad(spark, f"{scratch}/inc", window_days=120)
+    assert job.loaded_files().count() == 3
+    job.run(landed, publish=False)
+    again = loading.IncrementalLoad(spark, f"{scratch}/inc")
     store = again.run(raw)
-    assert first < again.done_windows()
+    assert again.loaded_files().count() == again.loaded_files().distinct().count() == raw.select("batch_file").distinct().count()
     assert again.applied_lines().count() == raw.count()
     full_tables, full_quarantine = loading.load_with_quarantine(queries.lines(spark, d))
     for name, df in full_tables.items():
         assert sorted(store.read(name).collect()) == sorted(df.collect()), name
     assert sorted(store.read("quarantine").collect()) == sorted(full_quarantine.collect())
     # A further run finds nothing new and publishes the same tables.
-    store3 = loading.IncrementalLoad(spark, f"{scratch}/inc", window_days=120).run(raw)
+    store3 = loading.IncrementalLoad(spark, f"{scratch}/inc").run(raw)
     assert store3.read("samples").count() == store.read("samples").count()
 
 
