@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted lexicon, learned from labelled texts.
 
-Texts are folded first: lower case, look-alike letters of other alphabets and digits or signs
+Texts are folded first: lower case, look-alike letters of other alphabets and digits
 standing for letters become plain letters, and everything else a space, so that disguised
 spellings match. Entries are word beginnings, weighted by how much likelier they are in toxic
 texts. An Aho-Corasick automaton finds all entries of a text in one pass; exception phrases,
@@ -34,9 +34,9 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 MIN_TEXTS = 3
 MIN_LOG_ODDS = 2.0
 
-# Letters of other alphabets that look like Latin ones, then digits and signs used for letters.
+# Letters of other alphabets that look like Latin ones, then digits used for letters.
 LOOK_ALIKES = dict(zip("асеіјорѕухԁһӏαεικνορτυ", "aceijopsyxdhlaeiknoptu"))
-SUBSTITUTES = dict(zip("01345789@$!", "oieastbgasi"))
+SUBSTITUTES = dict(zip("01345789", "oieastbg"))
 
 
 class _Folding(dict):
@@ -67,7 +67,9 @@ def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen[int(toxic)].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
                                     | {w + " " for w in words})
     entries = [*(seen[0] | seen[1])]
-    yield pd.DataFrame({"entry": entries, "clean": [seen[0][e] for e in entries], "toxic": [seen[1][e] for e in entries]})
+    if entries:
+        yield pd.DataFrame({"entry": entries, "clean": [seen[0][e] for e in entries],
+                            "toxic": [seen[1][e] for e in entries]})
 
 
 class Lexicon:
