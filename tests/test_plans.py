@@ -47,8 +47,9 @@ def test_every_window_has_a_partition_key(spark, sf001):
 
 
 def test_only_the_exact_test_runs_python(spark, sf001):
-    assert "ArrowEvalPython" in plan_of(queries.responder_stats_by_project(spark, sf001))
-    assert "ArrowEvalPython" not in plan_of(queries.responder_stats(spark, sf001))
+    # The comparison has one plan, whether or not a group qualifies for the exact test.
+    for query in (queries.responder_stats_by_project, queries.responder_stats):
+        assert plan_of(query(spark, sf001)).count("+- ArrowEvalPython") == 1
     for name in ("frequency_table", "box_stats", "subset_summary", "merge_count_feed", "load_counts"):
         plan = plan_of(getattr(queries, name)(spark, sf001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
