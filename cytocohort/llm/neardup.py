@@ -116,9 +116,9 @@ def _with_prefixes(sets: DataFrame, least: float) -> DataFrame:
     """Per document the shingles of which a similar one must share at least one: doc_id, n, prefix.
 
     Under any order of all shingles, two sets with a Jaccard similarity of ``least`` or more share one of
-    the first n - least * n + 1 of either. Putting rare shingles first makes that a sharp test:
-    documents that merely share a passage differ in their rare ones. How common a shingle is comes
-    from a table of ``COUNTERS`` sums, whose size does not depend on the data.
+    the first n - least * n + 1 of either, or of fewer once both sizes are known. Putting rare shingles
+    first makes that a sharp test: documents that merely share a passage differ in their rare ones. How
+    common a shingle is comes from a table of ``COUNTERS`` sums, whose size does not depend on the data.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
@@ -172,8 +172,10 @@ def _across(left: DataFrame, right: DataFrame, tested: DataFrame, least: float)
                         F.col("prefix").alias("of_this"))
     others = right.select("bucket", F.col("id").alias("b"), F.col("class").alias("of_b"), F.col("n").alias("n_b"),
                           F.col("prefix").alias("of_that"))
-    possible = ((F.col("of_a") != F.col("of_b")) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(least) - 1e-9)
-                & F.arrays_overlap("of_this", "of_that"))
+    # Sets of these sizes must share so many shingles, and then one among the rarest that could be left out.
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * F.lit(least / (1 + least)) - 1e-9)
+    rarest = [F.slice(p, F.lit(1), (F.col(n) - needed + 1).cast("int")) for p, n in (("of_this", "n_a"), ("of_that", "n_b"))]
+    possible = F.when((F.col("of_a") != F.col("of_b")) & (needed <= F.least("n_a", "n_b")), F.arrays_overlap(*rarest))
     pairs = apart.join(others, (apart["bucket"] == others["bucket"]) & possible).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return materialize(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
