@@ -16,6 +16,11 @@ def cohort_sample_filter(cohort: Cohort = COHORT) -> Column:
     return F.col("sample_type") == F.lit(cohort.sample_type)
 
 
+def in_arms(arms: tuple[str, str] = ARMS) -> Column:
+    """Whether ``response`` names one of the two arms exactly."""
+    return F.col("response").isin(*arms)
+
+
 def cohort_filter(master_shares: DataFrame, cohort: Cohort = COHORT) -> DataFrame:
     """Rows of the cohort, matched exactly and case-sensitively; NULL never matches."""
     return master_shares.filter(cohort_subject_filter(cohort) & cohort_sample_filter(cohort))
@@ -23,7 +28,7 @@ def cohort_filter(master_shares: DataFrame, cohort: Cohort = COHORT) -> DataFram
 
 def response_filter(cohort_rows: DataFrame, arms: tuple[str, str] = ARMS) -> DataFrame:
     """Rows of either arm, all timepoints pooled."""
-    return cohort_rows.filter(F.col("response").isin(*arms))
+    return cohort_rows.filter(in_arms(arms))
 
 
 def baseline_filter(cohort_rows: DataFrame, timepoint: int = 0) -> DataFrame:

@@ -25,6 +25,12 @@ def cohort_rows(subjects: DataFrame, samples: DataFrame, counts: DataFrame, coho
                          cohorts.cohort_sample_filter(cohort))
 
 
+def responder_rows(subjects: DataFrame, samples: DataFrame, counts: DataFrame, cohort=cohorts.COHORT) -> DataFrame:
+    """Cohort master rows of either response arm; subjects outside the arms are dropped before the joins."""
+    return master.shares(subjects, samples, counts, cohorts.cohort_subject_filter(cohort) & cohorts.in_arms(),
+                         cohorts.cohort_sample_filter(cohort))
+
+
 def baseline_rows(subjects: DataFrame, samples: DataFrame, counts: DataFrame, cohort=cohorts.COHORT) -> DataFrame:
     """Baseline cohort master rows; other timepoints are dropped before the joins."""
     at_start = cohorts.cohort_sample_filter(cohort) & (F.col("time_from_treatment_start") == 0)
@@ -37,7 +43,7 @@ def analysis_outputs(spark: SparkSession, subjects: DataFrame, samples: DataFram
     out_dir = out_dir.rstrip("/")
     all_rows = master.shares(subjects, samples, counts)
     # The responder rows feed three outputs; they are computed once.
-    responders = materialize(cohorts.response_filter(cohort_rows(subjects, samples, counts)), "responders")
+    responders = materialize(responder_rows(subjects, samples, counts), "responders")
     box = boxstats.box_stats(responders)
     base = cohorts.baseline_samples(baseline_rows(subjects, samples, counts))
     frames = {

@@ -50,7 +50,7 @@ def _cohort(spark, d):
 
 
 def _responders(spark, d):
-    return cohorts.response_filter(_cohort(spark, d))
+    return analysis.responder_rows(*tables(spark, d))
 
 
 def _baseline_samples(spark, d):
@@ -359,7 +359,7 @@ def responder_stats_by_timepoint(spark, d):
 def responder_stats_current(spark, d):
     """The responder comparison after both change feeds are merged."""
     subjects, samples, counts = _merged(spark, d)
-    return ranktest.responder_stats(cohorts.response_filter(analysis.cohort_rows(subjects, samples, counts)))
+    return ranktest.responder_stats(analysis.responder_rows(subjects, samples, counts))
 
 
 def responder_stats_subject_level(spark, d):
@@ -498,7 +498,7 @@ def stream_responder_stats(spark, d):
     updates = SubjectUpdateStream(spark, workspace(spark, "subject-update-stream"))
     updates.run(table_stream(spark, d, "subject_updates"))
     merged = updates.merged(subjects)
-    return ranktest.responder_stats(cohorts.response_filter(analysis.cohort_rows(merged, samples, counts)))
+    return ranktest.responder_stats(analysis.responder_rows(merged, samples, counts))
 
 
 def stream_load_rows(spark, d):

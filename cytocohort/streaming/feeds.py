@@ -40,13 +40,21 @@ class _KeyedFeedStream:
     def _logged(self, stream: DataFrame) -> DataFrame | None:
         return None
 
-    def start(self, stream: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
-        """Start the state query (and the feed-log query, if any) on a streaming DataFrame."""
+    def start(self, stream: DataFrame, available_now: bool = True,
+              publish_over: DataFrame | None = None) -> list[StreamingQuery]:
+        """Start the state query (and the feed-log query, if any) on a streaming DataFrame.
+
+        With ``publish_over``, the stored table that the feed changes, every batch ends by publishing
+        the merged table, so that readers of the store see it while the stream runs. Each publish
+        writes the whole table; the feed log may be a batch behind until the next one.
+        """
         state = merges.newest_state(self._usable(stream), list(self.keys), self.time_col, list(self.version))
         resolved = merges.resolve_state(state, list(self.keys), self.time_col, list(self.version))
 
         def write_changes(batch: DataFrame, epoch: int) -> None:
             batch.write.mode("overwrite").parquet(f"{self.root}/changes/epoch={epoch}")
+            if publish_over is not None:
+                self.publish(publish_over)
 
         w = resolved.writeStream.outputMode("update").foreachBatch(write_changes).option(
             "checkpointLocation", f"{self.root}/_checkpoints/state")
@@ -68,6 +76,9 @@ class _KeyedFeedStream:
         for q in self.start(stream, available_now=True):
             q.awaitTermination()
 
+    def publish(self, stored: DataFrame) -> Store:
+        raise NotImplementedError
+
     def state(self) -> DataFrame | None:
         """Newest state per key across all committed batches, or None before the first batch."""
         if not [n for n in list_names(self.spark, f"{self.root}/changes") if n.startswith("epoch=")]:

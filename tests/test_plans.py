@@ -21,6 +21,11 @@ def test_cohort_predicates_reach_the_scans(spark, sf001):
     assert "EqualTo(treatment,miraclib)" in plan
 
 
+def test_response_and_timepoint_reach_the_scans(spark, sf001):
+    assert "In(response, [no,yes])" in plan_of(queries.response_filter(spark, sf001))
+    assert "EqualTo(time_from_treatment_start,0)" in plan_of(queries.baseline_filter(spark, sf001))
+
+
 def test_master_reads_only_needed_columns(spark, sf001):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan_of(queries.frequency_table(spark, sf001)))
     assert schemas

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from cytocohort.operators import merges
 from cytocohort.plans import queries
 from cytocohort.sources import read_trial_tables
 from cytocohort.sources.exports import export_lines
+from cytocohort.sources.store import Store
 from cytocohort.streaming import CountFeedStream, LineStream, SubjectUpdateStream
 
 
@@ -51,6 +53,23 @@ def test_count_feed_stream_restarts(spark, scratch, sf001):
     assert store.read("cell_counts").count() == want.count()
 
 
+def test_subjects_are_published_while_the_stream_runs(spark, scratch):
+    # Made-up subjects; two files arrive one after the other.
+    attrs = "project string, condition string, age bigint, sex string, treatment string, response string"
+    subjects = spark.createDataFrame([("s1", "p", "c", 40, "F", "t", "no"), ("s2", "p", "c", 50, "M", "t", "no")],
+                                     f"subject_id string, {attrs}")
+    schema = f"subject_id string, {attrs}, updated_at timestamp"
+    for i, response in enumerate(("yes", "NA")):
+        row = ("s1", "p", "c", 40, "F", "t", response, dt.datetime(2024, 1, 1 + i))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/updates")
+    job = SubjectUpdateStream(spark, f"{scratch}/job")
+    for query in job.start(stream_of(spark, f"{scratch}/updates", schema), publish_over=subjects):
+        query.awaitTermination()
+    store = Store(spark, f"{scratch}/job/store")
+    assert len(os.listdir(f"{scratch}/job/store/data")) == 2
+    assert {r.subject_id: r.response for r in store.read("subjects").collect()} == {"s1": "NA", "s2": "no"}
+
+
 def test_subject_stream_matches_batch_merge(spark, scratch, sf001):
     subjects = read_trial_tables(spark, sf001)[0]
     updates = spark.read.parquet(f"{sf001}/subject_updates.parquet")
