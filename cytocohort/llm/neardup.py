@@ -39,6 +39,7 @@ REGISTERS = BANDS * ROWS
 LONGEST_BLOCK = 64
 SAMPLES = 8
 COUNTERS = 2**18
+COPY_SLOTS = 256
 
 
 def prob_minhash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets: int,
@@ -112,6 +113,19 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": np.array(same, float)})
 
 
+def _first_copies(keyed: DataFrame) -> DataFrame:
+    """Distinct (doc_id, first) from (doc_id, copy_key); ``first`` is the smallest doc_id with that key.
+
+    A key's rows are dealt over ``COPY_SLOTS`` slots. Only the slots' smallest ids meet in one place, so a
+    text that a large part of all documents repeat is spread over many tasks.
+    """
+    dealt = keyed.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SLOTS)).cast("int"))
+    slots = materialize(dealt.groupBy("copy_key", "slot").agg(F.min("doc_id").alias("least")), "copy-slots")
+    firsts = slots.groupBy("copy_key").agg(F.min("least").alias("first"))
+    named = slots.select("copy_key", "slot").join(firsts, "copy_key")
+    return dealt.join(named, ["copy_key", "slot"]).select("doc_id", "first").distinct()
+
+
 def _with_prefixes(sets: DataFrame, least: float) -> DataFrame:
     """Per document the shingles of which a similar one must share at least one: doc_id, n, prefix.
 
@@ -194,9 +208,7 @@ def duplicate_classes(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFra
     text = named.select("doc_id", F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
     signed = materialize(text.select("doc_id", F.unhex(F.md5("text")).alias("copy_key"), "text")
                          .mapInPandas(_signed, "doc_id long, copy_key binary, bands array<long>"), "signatures")
-    firsts = signed.groupBy("copy_key").agg(F.min("doc_id").alias("first"))
-    copies = materialize(signed.select("doc_id", "copy_key").join(firsts, "copy_key")
-                         .select("doc_id", "first").distinct(), "copies")
+    copies = materialize(_first_copies(signed.select("doc_id", "copy_key")), "copies")
     buckets = (signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
                .select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")))
     hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
