@@ -8,8 +8,9 @@ shuffle. The model is a set of files of sorted arrays in the shared folder; work
 memory and look up many pairs at once, so its size is bounded by disk, not by memory, and nothing
 of it passes through the driver except one manifest row per file.
 
-Pairs seen less than ``MIN_PAIR`` times are not stored; their share of a context's probability goes
-to the lower order, so probabilities still add up to one.
+Every pair is stored, as most pairs of a corpus are seen only once and many new texts rest on them.
+A caller can ask for pairs from a higher count on; the share of the others goes to the lower order,
+so probabilities still add up to one.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_BYTES = 32_000_000
 SLAB = 8_000_000
-MIN_PAIR = 2
+MIN_PAIR = 1
 # The end of a text is a word of its own, and the context of the first word; no word is a space.
 END = b" "
 SCRAMBLE = 0x9E3779B97F4A7C15

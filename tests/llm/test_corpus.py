@@ -158,6 +158,30 @@ def test_language_model_adds_up_to_one(spark, docs, none):
     assert math.isclose(sum(chance), 1, rel_tol=1e-3)
 
 
+def test_language_model_uses_pairs_seen_once(spark):
+    texts = [prose(i, 30) for i in range(40)]
+    model = perplexity.train(spark.createDataFrame([(t.encode(),) for t in texts], "text binary"))
+    words = [w for t in texts for w in [*t.split(), " "]]
+    count, pairs = Counter(words), Counter(zip([" ", *words], words))
+    before = Counter(b for _, b in pairs)
+    kinds = lambda counts: perplexity.discounts([sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)])
+    off, off_word = kinds(pairs), kinds(before)
+    freed = Counter()
+    for (a, _), c in pairs.items():
+        freed[a] += off[min(c, 3)]
+    spare = sum(off_word[min(c, 3)] for c in before.values())
+
+    def chance(a, b):
+        lower = (before[b] - off_word[min(before[b], 3)] + spare / (len(count) + 1)) / len(pairs)
+        return (max(pairs[a, b] - off[min(pairs[a, b], 3)], 0) + freed[a] * lower) / count[a]
+
+    assert sum(c == 1 for c in pairs.values()) > len(pairs) / 2
+    score = model.score(*perplexity.word_hashes([t.encode() for t in texts], hashing.WordHashes()))[2]
+    for t, got in zip(texts, score):
+        own = [*t.split(), " "]
+        assert math.isclose(got, sum(math.log10(chance(a, b)) for a, b in zip([" ", *own], own)), rel_tol=1e-5)
+
+
 def test_scores_count_words_exactly(spark, docs, none):
     got = perplexity.perplexity(docs, F.col("doc_id") % 3 == 0).collect()
     rows = [(r.doc_id, r.text) for r in docs.collect()]
