@@ -9,44 +9,57 @@ than the stage at hand. The last stage returns the mix: each document once per t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytocohort.llm import decontaminate, mixing, neardup, pii, quality
 from cytocohort.session import materialize
 
+KEY = "_row_key"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among ``ids``; those without a doc_id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key per row, written once, so that every later read finds the same keys.
+
+    A doc_id may be missing or repeated, so it cannot decide which rows stay.
+    """
+    return materialize(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keyed rows whose key is not among ``keys``, without their key."""
+    return rows.join(keys.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the co-trained quality classifier does not reject."""
-    scored = quality.quality(docs, _table(spark, tables_dir, "labels"))
-    return _without(docs, materialize(scored.where("NOT keep").select("doc_id"), "rejected"))
+    rows = _keyed(docs)
+    scored = quality.quality(rows, _table(spark, tables_dir, "labels"), key=KEY)
+    return _without(rows, materialize(scored.where("NOT keep").select(KEY), "rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are copies too: one of them stays. Rows without a doc_id cannot be told
-    apart by any later stage and stay as they are.
+    Only texts decide: rows that share a doc_id but not their text all stay, and copies without a
+    doc_id go like others.
     """
-    classes = materialize(neardup.duplicate_classes(docs), "classes")
-    kept = _without(docs, classes.where("doc_id != class_id"))
-    repeated = materialize(kept.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-                           .select("doc_id"), "repeated-ids")
-    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return _without(kept, repeated).union(again)
+    rows = _keyed(docs)
+    classes = neardup.duplicate_classes(rows.withColumn("doc_id", F.col(KEY))).withColumnRenamed("doc_id", KEY)
+    classes = materialize(classes.join(rows.select(KEY, "doc_id"), KEY), "classes")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", KEY)).alias("first"))
+    copies = classes.join(first.select(f"first.{KEY}"), KEY, "left_anti")
+    return _without(rows, materialize(copies.select(KEY), "copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontaminate.contaminated(docs, _table(spark, tables_dir, "benchmark"))
-    return _without(docs, materialize(found.select("doc_id"), "leaks"))
+    rows = _keyed(docs)
+    found = decontaminate.contaminated(rows.withColumn("doc_id", F.col(KEY)), _table(spark, tables_dir, "benchmark"))
+    return _without(rows, materialize(found.select(F.col("doc_id").alias(KEY)), "leaks"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ class CoTrained:
 
 
 def quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
-            unlabelled_rows: int = UNLABELLED_ROWS, reject_below: float = 0.5) -> DataFrame:
+            unlabelled_rows: int = UNLABELLED_ROWS, reject_below: float = 0.5, key: str = "doc_id") -> DataFrame:
     """Quality of every document: doc_id, quality, text_score, metadata_score, keep.
 
     ``docs`` has doc_id, text, lang, source; ``labels`` doc_id and quality (1 good, 0 bad). The
@@ -117,8 +117,9 @@ def quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_RO
     documents, those with the smallest hashes of their ids; every whole document is scored. One row
     per input row. NULL texts count as empty, NULL languages and sources as values of their own.
     Without labels of both kinds nothing can be learned: all scores are 1 and everything is kept.
+    ``key`` is the column of whole numbers that names the rows of the result in place of doc_id.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "lang", "source",
+    rows = docs.select(*dict.fromkeys(["doc_id", key]), F.coalesce("text", F.lit("")).cast("binary").alias("text"), "lang", "source",
                        F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"))
     known = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
              .agg(F.min("quality").cast("double").alias("label")))
@@ -143,7 +144,7 @@ def quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_RO
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             q, t, m = model.scores(_features(batch)) if model else np.ones((3, len(batch)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": q, "text_score": t, "metadata_score": m})
+            yield pd.DataFrame({key: batch[key], "quality": q, "text_score": t, "metadata_score": m})
 
-    return (rows.mapInPandas(scored, "doc_id long, quality double, text_score double, metadata_score double")
+    return (rows.mapInPandas(scored, f"{key} long, quality double, text_score double, metadata_score double")
             .withColumn("keep", F.col("quality") >= reject_below))

@@ -251,6 +251,25 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def test_pipeline_judges_rows_with_repeated_or_missing_ids(spark, scratch):
+    good, bad = lambda i: prose(i, 80), lambda i: " ".join([prose(i, 1)] * 80)
+    leak = prose(900, 40) + " " + prose(903, 30) + " " + prose(901, 40)
+    texts = [*((i, good(i)) for i in range(200)), *((i, bad(i)) for i in range(200, 300)),
+             (5, good(1000)), (None, good(7)), (None, good(1001)), (None, bad(1002)), (None, leak)]
+    rows = spark.createDataFrame(rows_of(texts), SCHEMA)
+    (spark.createDataFrame([(i, int(i < 200)) for i in range(0, 300, 2)], "doc_id long, quality int")
+     .write.parquet(f"{scratch}/labels.parquet"))
+    spark.createDataFrame([(1, prose(903, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda stage: Counter((r.doc_id, r.text) for r in stages[stage](spark, rows, scratch).collect())
+    every = Counter(texts)
+    kept = left("quality")
+    assert (None, bad(1002)) not in kept and (None, good(1001)) in kept
+    assert every - left("benchmark_leaks") == Counter([(None, leak)])
+    kept = left("near_duplicates")
+    assert {(5, good(5)), (5, good(1000)), (7, good(7)), (None, good(1001))} <= set(kept) and (None, good(7)) not in kept
+
+
 def test_pipeline_stages_keep_clean_documents(spark, docs, scratch):
     docs.drop("bucket").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(10, 1), (11, 0)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
