@@ -1,9 +1,11 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-A document is a weighted set of word shingles. Each shingle sends a stream of random arrivals,
-a Poisson process whose rate is its weight, and every arrival hits one of ``REGISTERS``
-registers at random; a register keeps the shingle that arrives first. Two documents agree in a
-register with a probability equal to the probability Jaccard similarity of their weights. A
+A document is a set of word shingles. Each shingle sends a stream of random arrivals, a Poisson
+process whose rate is its weight, and every arrival hits one of ``REGISTERS`` registers at random;
+a register keeps the shingle that arrives first. Two documents agree in a register with a
+probability equal to the probability Jaccard similarity of their weights. All weights are equal,
+however often a text repeats a shingle: that probability is then the Jaccard similarity of the
+sets, by which links are defined, so texts that repeat a passage differently still meet. A
 stream ends as soon as its next arrival is later than all registers, so long documents cost
 about one arrival per shingle.
 
@@ -86,11 +88,10 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch["text"].tolist()
         for part in slabs(texts):
-            sets = [np.unique(shingles(words.of(t.lower().split()), WORDS_PER_SHINGLE), return_counts=True)
-                    for t in texts[part]]
-            sizes = [len(s) for s, _ in sets]
+            sets = [np.unique(shingles(words.of(t.lower().split()), WORDS_PER_SHINGLE)) for t in texts[part]]
+            sizes = [len(s) for s in sets]
             keys = band_keys(prob_minhash(
-                np.concatenate([s for s, _ in sets]), 1 + np.log(np.concatenate([c for _, c in sets])),
+                np.concatenate(sets), np.ones(sum(sizes)),
                 np.repeat(np.arange(len(sets)), sizes), len(sets)))
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "copy_key": batch["copy_key"].iloc[part],
                                 "bands": [k if n else k[:0] for k, n in zip(keys, sizes)]})

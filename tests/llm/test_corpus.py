@@ -235,6 +235,17 @@ def test_near_duplicate_classes_match_brute_force(spark, docs, none):
     assert neardup.duplicate_classes(none).count() == 0
 
 
+def test_near_duplicates_may_repeat_a_passage_differently(spark):
+    texts = []
+    for i in range(0, 60, 2):
+        passage, rest = prose(2000 + i, 90), prose(3000 + i, 210)
+        texts += [(i, " ".join([passage] * 50 + [rest])), (i + 1, f"{passage} {rest.rsplit(' ', 24)[0]} {prose(4000 + i, 24)}")]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t in texts)]
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.86 for a, b in zip(sets[::2], sets[1::2]))
+    got = {r.doc_id: r.class_id for r in neardup.duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
+
+
 def test_archives_round_trip(spark, scratch):
     html = "<p>" + prose(1, 400) + "</p>"
     pages = [(1, "http://a.example/x y", html), (2, None, html), (9, "http://b.example/é", html), (3, "http://c.example", None),
