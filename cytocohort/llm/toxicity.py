@@ -29,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows from which the lexicon and the scale of the scores are learned, at most.
 TRAINING_ROWS = 20_000
-ENTRIES = 2_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 MIN_TEXTS = 3
 MIN_LOG_ODDS = 2.0
@@ -119,13 +118,12 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
     counts = materialize(rows.mapInPandas(_beginnings, "entry string, clean long, toxic long")
                          .groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
                          .withColumn("odds", odds), "lexicon-counts")
-    strong = (counts.where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("toxic") >= MIN_TEXTS))
-              .orderBy(F.desc(F.col("odds") * F.col("toxic")), "entry").limit(ENTRIES).collect())
+    # Every entry that passes counts; the labelled texts, bounded in number, bound the lexicon.
+    strong = counts.where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("toxic") >= MIN_TEXTS)).collect()
     weights = {" " + r["entry"]: r["odds"] for r in strong}
     stems = F.broadcast(rows.sparkSession.createDataFrame([(w[1:],) for w in weights if w[-1] != " "], "stem string"))
     harmless = (counts.where((F.col("odds") < 0) & (F.col("clean") >= MIN_TEXTS) & F.col("entry").endswith(" "))
-                .join(stems, F.col("entry").startswith(F.col("stem"))).select("entry", "clean").distinct()
-                .orderBy(F.desc("clean"), "entry").limit(ENTRIES).collect())
+                .join(stems, F.col("entry").startswith(F.col("stem"))).select("entry").distinct().collect())
     return Lexicon(weights, frozenset(" " + r["entry"] for r in harmless) | frozenset(map(fold, exceptions)))
 
 

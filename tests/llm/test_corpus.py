@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -137,6 +138,14 @@ def test_toxicity_folds_disguises_and_heeds_exceptions(spark, none):
     assert toxicity.toxicity(none, labels).count() == 0
 
 
+def test_lexicon_keeps_every_entry_that_passes(spark):
+    # Invented three-letter words stand for toxic ones.
+    words = ["".join(w) for w in itertools.product("bcdfghjklmnpq", repeat=3)]
+    rows = [(" ".join(words), 1)] * 3 + [(prose(i, 20), 0) for i in range(30)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {f" {w} " for w in words} <= set(lexicon.weights) and len(words) > 2000
+
+
 def test_language_model_adds_up_to_one(spark, docs, none):
     text = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     model = perplexity.train(text)
