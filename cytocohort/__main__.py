@@ -1,13 +1,14 @@
 """Command line: run one query over a folder of tables and show or save its rows.
 
     python -m cytocohort QUERY TABLES_DIR [--out PATH] [--show N] [--master URL]
-    python -m cytocohort load_csv CSV_PATH STORE_DIR [--master URL]
+    python -m cytocohort load_csv CSV_PATH STORE_DIR [--single-line] [--master URL]
 
 QUERY is any function of ``cytocohort.plans.queries`` taking (spark, tables_dir),
 for example responder_stats, frequency_table, store_tables or analysis_outputs.
 With --out the result is written as CSV with a header; otherwise the first rows
 are printed. load_csv loads a CSV export, or a folder of them, into the tables of a
-store and prints how many rows each has.
+store and prints how many rows each has; --single-line splits large files over many tasks,
+for exports without line breaks inside fields.
 """
 
 from __future__ import annotations
@@ -35,10 +36,13 @@ def load(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="cytocohort load_csv")
     parser.add_argument("csv_path")
     parser.add_argument("store_dir")
+    parser.add_argument("--single-line", action="store_true",
+                        help="no field holds a line break, so large files can be split over many tasks")
     parser.add_argument("--master", help="Spark master URL; by default the one the launcher sets")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    loading.store_counts(spark, loading.load_csv(spark, args.csv_path, args.store_dir)).show(truncate=False)
+    store = loading.load_csv(spark, args.csv_path, args.store_dir, multi_line=not args.single_line)
+    loading.store_counts(spark, store).show(truncate=False)
     return 0
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cytocohort.plans import loading, queries
+from cytocohort.schema import EXPORT_FIELDS
+from cytocohort.session import materialize
+from cytocohort.sources import exports
 
 
 def test_quarantine_laws(spark, sf001):
@@ -42,6 +45,23 @@ def test_incremental_load_resumes_and_matches_full_load(spark, scratch, data_roo
     assert store3.read("samples").count() == store.read("samples").count()
 
 
+def test_csv_without_line_breaks_is_split(spark, scratch, data_root, monkeypatch):
+    lines = queries.raw_lines(spark, f"{data_root}/sf0.001").select(*EXPORT_FIELDS)
+    lines.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{scratch}/export")
+    stages = []
+    monkeypatch.setattr(exports, "materialize", lambda df, name: stages.append(df.rdd.getNumPartitions()) or materialize(df, name))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        whole, split = (loading.load_csv(spark, f"{scratch}/export", f"{scratch}/{m}", multi_line=m) for m in (True, False))
+    finally:
+        spark.conf.set(size, before)
+    assert stages[0] == 1 < stages[1]
+    for name in (*loading.STORE_TABLES, "quarantine"):
+        assert sorted(map(str, whole.read(name).collect())) == sorted(map(str, split.read(name).collect())), name
+
+
 def test_merge_jobs_write_tables_and_quarantines(spark, scratch, sf001):
     from cytocohort.operators import merges
     from cytocohort.plans import merging
