@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.operators import merges
+from cytocohort.operators.history import subject_history
 from cytocohort.sources.store import Store
 
 
@@ -30,3 +31,10 @@ def write_count_merge(spark: SparkSession, counts: DataFrame, feed: DataFrame, s
         "count_rejects": merges.count_feed_rejects(feed, samples),
     })
     return store
+
+
+def write_subject_history(spark: SparkSession, subjects: DataFrame, updates: DataFrame, store_root: str) -> Store:
+    """Write ``subject_history``: every dated version of each subject."""
+    store = Store(spark, store_root)
+    store.write({"subject_history": subject_history(subjects, updates)})
+    return store

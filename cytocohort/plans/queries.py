@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cytocohort.operators.distribution import exact_distribution
 from cytocohort.operators import (
-    boxstats, checks, cleaning, cohorts, longitudinal, master, merges, normalize, predictor, ranktest,
+    boxstats, checks, cleaning, cohorts, effects, longitudinal, master, merges, normalize, odds, predictor, ranktest,
 )
 from cytocohort.plans import analysis, loading, merging
 from cytocohort.schema import SHARE_COLUMNS
@@ -368,6 +368,11 @@ def responder_stats_subject_level(spark, d):
     return ranktest.responder_stats(obs)
 
 
+def responder_effect_sizes(spark, d):
+    """How far responders' shares lie above non-responders' per population, with a 95% interval."""
+    return effects.responder_effect_sizes(_responders(spark, d))
+
+
 def _exact_groups(spark, d):
     obs = ranktest.tested(_responders(spark, d)).filter(F.col("project").isNotNull())
     cmp = ranktest.comparison(obs, ["project", "population"])
@@ -420,6 +425,13 @@ def merge_subject_updates(spark, d):
     return merging.write_subject_merge(spark, subjects, updates, workspace(spark, "subject-merge")).read("subjects")
 
 
+def subject_history(spark, d):
+    """Every dated version of each subject, written as a table of spans that never overlap."""
+    updates = read_table(spark, table_path(d, "subject_updates"))
+    return merging.write_subject_history(spark, tables(spark, d)[0], updates, workspace(spark, "subject-history")).read(
+        "subject_history")
+
+
 def merge_count_feed(spark, d):
     """Stored counts with the newest usable, non-conflicting report of each key applied, written with its rejects."""
     _, samples, counts = tables(spark, d)
@@ -522,6 +534,13 @@ def response_predictor(spark, d):
     return predictor.response_predictions(predictor.subject_features(base))
 
 
+def response_odds(spark, d):
+    """Odds of response per percentage point of baseline share, adjusted for age and sex."""
+    subjects, samples, counts = tables(spark, d)
+    base = cohorts.response_filter(analysis.baseline_rows(subjects, samples, counts))
+    return odds.response_odds(base, subjects)
+
+
 # ---- changes over treatment ---------------------------------------------------------------------
 
 def cohort_sizes_by_project(spark, d):

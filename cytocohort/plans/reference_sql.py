@@ -644,6 +644,30 @@ subject_obs AS (
   WHERE percentage IS NOT NULL AND population IN ({_POP_LIST}) GROUP BY subject, population
 ),""")
 
+# All differences between a responder and a non-responder, sorted: fine for small tables only.
+RESPONDER_EFFECT_SIZES = f"""WITH {_MASTER},
+obs AS (SELECT population, response, percentage FROM responders
+        WHERE percentage IS NOT NULL AND population IN ({_POP_LIST})),
+sizes AS (
+  SELECT population, count(*) FILTER (WHERE response = 'yes') AS n1, count(*) FILTER (WHERE response = 'no') AS n2
+  FROM obs GROUP BY population HAVING n1 > 0 AND n2 > 0
+),
+bounds AS (
+  SELECT *, n1 * n2 AS n, greatest(1, CAST(floor(n1 * n2 / 2.0::DOUBLE - 1.959964::DOUBLE
+                                   * sqrt(n1 * n2 * (n1 + n2 + 1) / 12.0::DOUBLE)) AS BIGINT)) AS k FROM sizes
+),
+diffs AS (
+  SELECT x.population, x.percentage - y.percentage AS d,
+         row_number() OVER (PARTITION BY x.population ORDER BY x.percentage - y.percentage) AS i
+  FROM obs x JOIN obs y ON x.population = y.population AND x.response = 'yes' AND y.response = 'no'
+)
+SELECT population, any_value(n1) AS n_responders, any_value(n2) AS n_non_responders,
+       (max(d) FILTER (WHERE i = (n + 1) // 2) + max(d) FILTER (WHERE i = n // 2 + 1)) / 2 AS shift_pct,
+       max(d) FILTER (WHERE i = k) AS ci_low, max(d) FILTER (WHERE i = n + 1 - k) AS ci_high,
+       (count(*) FILTER (WHERE d > 0) + count(*) FILTER (WHERE d = 0) / 2) / CAST(count(*) AS DOUBLE) AS superiority
+FROM diffs JOIN bounds USING (population) GROUP BY population ORDER BY {_POP_ORDER}
+"""
+
 # Newest update per subject; a time carrying several distinct rows is a conflict.
 _SUBJECT_MERGE = """
 upd AS (SELECT DISTINCT subject_id, project, condition, age, sex, treatment, response, updated_at FROM subject_updates),
@@ -681,6 +705,34 @@ merged_counts AS (
 
 MERGE_SUBJECT_UPDATES = f"WITH {_SUBJECT_MERGE} SELECT * FROM merged_subjects"
 
+# The state at each update time, then spans of equal states; a conflicting time shows the stored row.
+SUBJECT_HISTORY = """WITH
+upd AS (SELECT DISTINCT subject_id, project, condition, age, sex, treatment, response, updated_at FROM subject_updates),
+times AS (SELECT subject_id, updated_at, count(*) AS n FROM upd GROUP BY 1, 2),
+stored AS (
+  SELECT subject_id, min({'p': project, 'c': condition, 'a': age, 's': sex, 't': treatment, 'r': response}) AS v
+  FROM trial_subjects GROUP BY 1
+),
+states AS (
+  SELECT subject_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, v FROM stored
+  UNION ALL
+  SELECT subject_id, updated_at, {'p': project, 'c': condition, 'a': age, 's': sex, 't': treatment, 'r': response}
+  FROM upd JOIN times USING (subject_id, updated_at) WHERE n = 1
+  UNION ALL SELECT t.subject_id, t.updated_at, v FROM times t LEFT JOIN stored USING (subject_id) WHERE n > 1
+),
+starts AS (
+  SELECT *, row_number() OVER w AS i, lag(v) OVER w AS was FROM states
+  WINDOW w AS (PARTITION BY subject_id ORDER BY valid_from NULLS FIRST)
+),
+changes AS (SELECT * FROM starts WHERE CASE WHEN i = 1 THEN v IS NOT NULL ELSE v IS DISTINCT FROM was END),
+spans AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY subject_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM changes
+)
+SELECT subject_id, valid_from AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to,
+       v.p AS project, v.c AS condition, v.a AS age, v.s AS sex, v.t AS treatment, v.r AS response
+FROM spans WHERE v IS NOT NULL
+"""
+
 SUBJECT_UPDATE_CONFLICTS = f"""WITH {_SUBJECT_MERGE}
 SELECT v.subject_id, v.updated_at AT TIME ZONE 'UTC' AS updated_at, v.n_versions,
        EXISTS (SELECT 1 FROM trial_subjects s WHERE s.subject_id = v.subject_id) AS in_store
@@ -764,6 +816,7 @@ BY_QUERY = {
     "box_stats": BOX_STATS,
     "box_stats_by_project": BOX_STATS_BY_PROJECT,
     "box_outliers": BOX_OUTLIERS,
+    "subject_history": SUBJECT_HISTORY,
     "merge_subject_updates": MERGE_SUBJECT_UPDATES,
     "subject_update_conflicts": SUBJECT_UPDATE_CONFLICTS,
     "merge_count_feed": MERGE_COUNT_FEED,
@@ -780,6 +833,7 @@ BY_QUERY = {
     "responder_stats_subject_level": RESPONDER_STATS_SUBJECT_LEVEL,
     "responder_stats_current": RESPONDER_STATS_CURRENT,
     "stream_responder_stats": STREAM_RESPONDER_STATS,
+    "responder_effect_sizes": RESPONDER_EFFECT_SIZES,
     "mwu_p_exact": MWU_P_EXACT,
     "responder_change_stats": RESPONDER_CHANGE_STATS,
     "mwu_exact_distribution": MWU_EXACT_DISTRIBUTION,
