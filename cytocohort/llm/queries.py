@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytocohort.llm import decontaminate as benchmarks
-from cytocohort.llm import mixing, neardup, neighbours, perplexity, pii, tokencount, toxicity, warc
+from cytocohort.llm import mixing, neardup, neighbours, perplexity, pii, tokencount, topk, toxicity, warc
 from cytocohort.llm import quality as pages
 from cytocohort.llm.folds import fold_of
 from cytocohort.session import workspace
@@ -62,6 +62,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, in whole 256ths."""
+    return topk.top_products(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return neardup.duplicate_classes(_read(spark, tables_dir, "documents"))
