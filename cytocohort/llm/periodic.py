@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHORTEST = 12
 GROUP = 8
+SLAB_BYTES = 1_000_000
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -168,7 +169,7 @@ def repeats(texts: list[bytes], shortest: int = SHORTEST) -> Iterator[tuple[list
 
     Words are runs of anything but ASCII white space, and joined by single spaces in the shortened text.
     """
-    for part in slabs(texts):
+    for part in slabs(texts, SLAB_BYTES):
         split = [t.split() for t in texts[part]]
         sizes = np.array([len(w) + 1 for w in split])
         starts = np.cumsum(sizes) - sizes
