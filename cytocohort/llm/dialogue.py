@@ -141,40 +141,47 @@ def _parts(signs: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, list[tuple[
         yield conv, rows, [(sign, len(list(equal))) for sign, equal in groupby(rows["sign"])]
 
 
-def marked_turns(turns: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Turns in order: conv_id, turn, role, text, slice, seq (their order everywhere) and fault.
-
-    Turns of a conversation are ordered by turn (NULL first), role and text. A fault is 'blank', 'duplicate' (role and
-    text occurred before), 'truncated' (the last sign ends no sentence) or NULL.
-    """
-    n = partitions or int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _placed(turns: DataFrame, slices: int) -> DataFrame:
+    """The turns in order, written once: conv_id, turn, role, text, slice and seq, their place among all turns."""
     order = ["conv_id", "turn", "role", "text"]
     rows = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", *[F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")])
     # A long beginning of the text is enough to spread turns of one number, and cheaper to sample.
-    placed = materialize(rows.repartitionByRange(n, "conv_id", "turn", "role", F.substring("text", 1, 64))
-                         .sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id())
-                         .withColumn("seq", F.monotonically_increasing_id()), "turns")
+    return materialize(rows.repartitionByRange(slices, "conv_id", "turn", "role", F.substring("text", 1, 64))
+                       .sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id())
+                       .withColumn("seq", F.monotonically_increasing_id()), "turns")
+
+
+def _faults(placed: DataFrame) -> DataFrame:
+    """Fault and sign of every placed turn. Texts are only read: what is shuffled are digests."""
     end = F.rtrim(F.col("text"), F.lit(WHITE))
-    # Only digests are compared, so that no text is shuffled.
-    seen = placed.select("conv_id", "seq", F.md5(F.concat_ws(":", F.length("role"), "role", "text")).alias("same"))
-    again = seen.groupBy("conv_id", "same").agg(F.min("seq").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = seen.join(again, ["conv_id", "same"]).where("seq > first").select("seq", F.lit(True).alias("again"))
-    fault = (F.when(end == "", "blank").when(F.col("again"), "duplicate")
-             .when(~F.substring(end, -1, 1).isin(".", "!", "?"), "truncated"))
-    return placed.join(later, "seq", "left").withColumn("fault", fault).drop("again")
+    flaw = F.when(end == "", "blank").when(~F.substring(end, -1, 1).isin(".", "!", "?"), "truncated")
+    initial = F.when(F.col("role").isin("system", "user", "assistant"), F.substring("role", 1, 1)).otherwise("?")
+    facts = placed.select("conv_id", "slice", "seq", flaw.alias("flaw"), initial.alias("initial"),
+                          F.md5(F.concat_ws(":", F.length("role"), "role", "text")).alias("same"))
+    again = facts.groupBy("conv_id", "same").agg(F.min("seq").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = facts.join(again, ["conv_id", "same"]).where("seq > first").select("seq", F.lit(True).alias("again"))
+    fault = F.when(F.col("again") & ~F.col("flaw").eqNullSafe(F.lit("blank")), "duplicate").otherwise(F.col("flaw"))
+    sign = (F.when(F.col("fault").isin("blank", "duplicate"), LOST)
+            .otherwise(F.concat("initial", F.when(F.col("fault") == "truncated", "-").otherwise(""))))
+    marked = facts.join(later, "seq", "left").withColumn("fault", fault)
+    return materialize(marked.select("conv_id", "slice", "seq", "fault", sign.alias("sign")), "turn-faults")
 
 
 def audited_turns(turns: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The marked turns with the cheapest ``edits`` at each and the initials of the ``roles`` that come of them.
+    """Every turn with its fault and repair: conv_id, turn, role, text, seq, fault, edits and roles.
 
-    Edits are letters in order: inserts stand before the turn that they precede, and after the last one.
+    Turns of a conversation are ordered by turn (NULL first), role and text, and ``seq`` gives that order. A fault is
+    'blank', 'duplicate' (role and text occurred before), 'truncated' (the last sign ends no sentence) or NULL.
+    ``edits`` are letters in order, where inserts stand before the turn that they precede, or after the last one, and
+    ``roles`` the initials of the turns that come of them. ``partitions`` is the number of slices, by default the
+    session's shuffle partitions.
     """
-    marked = materialize(marked_turns(turns, partitions), "marked-turns")
-    lost = F.col("fault").isin("blank", "duplicate")
-    role = F.when(F.col("role").isin("system", "user", "assistant"), F.substring("role", 1, 1)).otherwise("?")
-    sign = F.when(lost, LOST).otherwise(F.concat(role, F.when(F.col("fault") == "truncated", "-").otherwise("")))
-    signs = marked.select("slice", "conv_id", "seq", sign.alias("sign"))
+    n = partitions or int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _placed(turns, n)
+    faults = _faults(placed)
+    # A stated number keeps Spark from merging slices, whose rows are small, into one task.
+    signs = faults.select("slice", "conv_id", "seq", "sign").repartition(n, "slice")
     ends, states = _crossings(signs)
 
     def edited(rows: pd.DataFrame) -> pd.DataFrame:
@@ -188,7 +195,8 @@ def audited_turns(turns: DataFrame, partitions: int | None = None) -> DataFrame:
             out += [(seq, *edit) for seq, edit in zip(own["seq"], found)]
         return pd.DataFrame(out, columns=["seq", "edits", "roles"])
 
-    return marked.join(signs.groupBy("slice").applyInPandas(edited, "seq long, edits string, roles string"), "seq")
+    repairs = signs.groupBy("slice").applyInPandas(edited, "seq long, edits string, roles string")
+    return placed.drop("slice").join(faults.select("seq", "fault").join(repairs, "seq"), "seq")
 
 
 def _crossings(signs: DataFrame) -> tuple[dict, dict]:
