@@ -15,7 +15,7 @@ from cytocohort.operators.distribution import exact_distribution
 from cytocohort.operators import (
     boxstats, checks, cleaning, cohorts, effects, longitudinal, master, merges, normalize, odds, predictor, ranktest,
 )
-from cytocohort.plans import analysis, loading, merging
+from cytocohort.plans import analysis, loading, merging, upkeep
 from cytocohort.schema import SHARE_COLUMNS
 from cytocohort.session import made_folders, materialize, workspace
 from cytocohort.sources.exports import export_lines, write_csv
@@ -175,6 +175,14 @@ def incremental_load(spark, d):
     return loading.store_counts(spark, store)
 
 
+def append_to_store(spark, d):
+    """The stored samples after the valid export lines of new samples were added to the stored tables."""
+    store = upkeep.open_store(spark, workspace(spark, "grown-store"))
+    store.write(added=dict(zip(("subjects", "samples", "cell_counts"), tables(spark, d))))
+    upkeep.append_to_store(lines(spark, d), store)
+    return upkeep.sample_overview(store)
+
+
 # ---- master and frequencies ---------------------------------------------------------------------
 
 def master_join(spark, d):

@@ -187,6 +187,33 @@ UNION ALL SELECT 'quarantine',
         + count(*) FILTER (WHERE bad_count) + count(*) FILTER (WHERE duplicate_sample) FROM reasoned)
 """
 
+APPEND_TO_STORE = f"""
+WITH {_REASONED},
+added AS (
+  SELECT * FROM loaded l WHERE NOT EXISTS (SELECT 1 FROM trial_samples s WHERE s.sample_id = l.sample)
+                           AND NOT EXISTS (SELECT 1 FROM trial_counts c WHERE c.sample_id = l.sample)
+),
+samples AS (
+  SELECT * FROM trial_samples
+  UNION ALL SELECT sample, subject, {_clean('sample_type')}, {_int('time_from_treatment_start')} FROM added
+),
+subjects AS (
+  SELECT * FROM trial_subjects
+  UNION ALL SELECT subject, {_clean('project')}, {_clean('condition')}, {_int('age')}, {_clean('sex')}, {_clean('treatment')},
+                   {_clean('response')} FROM added a
+  WHERE NOT EXISTS (SELECT 1 FROM trial_subjects s WHERE s.subject_id = a.subject)
+    AND row_seq = (SELECT min(row_seq) FROM added b WHERE b.subject = a.subject)
+),
+counts AS (
+  SELECT sample_id, count FROM trial_counts
+  {" ".join(f"UNION ALL SELECT sample, {_int(p)} FROM added" for p in POPS)}
+),
+totals AS (SELECT sample_id, count(*) AS n, sum(count) AS total FROM counts GROUP BY sample_id)
+SELECT s.sample_id, s.subject_id, s.sample_type, s.time_from_treatment_start, j.project, j.condition, j.age, j.sex, j.treatment,
+       j.response, coalesce(n, 0) AS n_populations, total AS total_count
+FROM samples s LEFT JOIN subjects j USING (subject_id) LEFT JOIN totals USING (sample_id)
+"""
+
 STORE_TABLES = f"""
 WITH {_REASONED},
 status AS (
@@ -790,6 +817,7 @@ BY_QUERY = {
     "load_counts": LOAD_COUNTS,
     "store_tables": STORE_TABLES,
     "scan_tables": SCAN_TABLES,
+    "append_to_store": APPEND_TO_STORE,
     "incremental_load": INCREMENTAL_LOAD,
     "master_join": MASTER_JOIN,
     "sample_totals": SAMPLE_TOTALS,
