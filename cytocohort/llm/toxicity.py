@@ -122,8 +122,10 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
     strong = counts.where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("toxic") >= MIN_TEXTS)).collect()
     weights = {" " + r["entry"]: r["odds"] for r in strong}
     stems = F.broadcast(rows.sparkSession.createDataFrame([(w[1:],) for w in weights if w[-1] != " "], "stem string"))
+    # Words are joined by each of their beginnings, so that no word is compared with every stem.
+    beginnings = F.transform(F.sequence(F.lit(1), F.length("entry")), lambda i: F.substring("entry", F.lit(1), i))
     harmless = (counts.where((F.col("odds") < 0) & (F.col("clean") >= MIN_TEXTS) & F.col("entry").endswith(" "))
-                .join(stems, F.col("entry").startswith(F.col("stem"))).select("entry").distinct().collect())
+                .select("entry", F.explode(beginnings).alias("stem")).join(stems, "stem").select("entry").distinct().collect())
     return Lexicon(weights, frozenset(" " + r["entry"] for r in harmless) | frozenset(map(fold, exceptions)))
 
 

@@ -30,8 +30,8 @@ from cytocohort.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REVISIT_BYTES = 1000
-SHARD_BYTES = 32_000_000
-FILE_BYTES = 256_000_000
+SHARD_BYTES = 64_000_000
+FILE_BYTES = 8_000_000
 RANGES = 65_536
 DATE = "2000-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -188,8 +188,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             rows = []
                 yield _table(rows)
 
+    # A stated number of tasks, one per file: Spark would merge them, as the list of files is small.
     manifest = spark.read.parquet(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInPandas(parsed, RECORDS)
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInPandas(parsed, RECORDS)
 
 
 def _table(rows: list[tuple]) -> pd.DataFrame:
