@@ -28,6 +28,7 @@ CONFIDENCE = 0.97
 BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
 LEAF_ROWS = 256
+QUERIES_AT_ONCE = 64
 
 
 def chi_square_cdf(x: np.ndarray, freedom: int = PROJECTED) -> np.ndarray:
@@ -45,6 +46,20 @@ def kd_leaves(points: np.ndarray, rows: np.ndarray, size: int = LEAF_ROWS) -> li
     return kd_leaves(points, order[: len(order) // 2], size) + kd_leaves(points, order[len(order) // 2 :], size)
 
 
+def nearest_rows(vectors: np.ndarray, queries: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and squared distances of the k nearest vectors of every query.
+
+    Distances come from differences: norms and products would lose those of vectors that are small or far from zero.
+    """
+    square = np.empty((len(queries), len(vectors)))
+    for i in range(0, len(queries), QUERIES_AT_ONCE):
+        apart = vectors - queries[i : i + QUERIES_AT_ONCE, None]
+        square[i : i + QUERIES_AT_ONCE] = np.einsum("qrd,qrd->qr", apart, apart)
+    square[barred] = np.inf
+    near = np.argsort(square, axis=1, kind="stable")[:, :k]
+    return near, np.take_along_axis(square, near, axis=1)
+
+
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
            confidence: float = CONFIDENCE, projected: int = PROJECTED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k nearest vectors found for every query, as (query row, vector row, distance)."""
@@ -55,7 +70,6 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     gap = np.stack([np.maximum(np.maximum(low[m].min(axis=0) - asked, asked - low[m].max(axis=0)), 0) for m in leaves])
     reach = (gap**2).sum(axis=2).T
     order = np.argsort(reach, axis=1, kind="stable")
-    norms = (vectors**2).sum(axis=1)
     best_row, best = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
     open_, at, step = np.arange(len(queries)), 0, 1
     while len(open_) and at < len(leaves):
@@ -63,17 +77,15 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
         np.put_along_axis(wanted, order[open_, at : at + step], True, axis=1)
         for j in np.flatnonzero(wanted.any(axis=0)):
             who, rows = open_[wanted[:, j]], leaves[j]
-            square = np.maximum(norms[rows] + (queries[who]**2).sum(axis=1)[:, None] - 2 * queries[who] @ vectors[rows].T, 0)
-            square = np.where(ids[rows] == query_ids[who][:, None], np.inf, np.round(square, 12))
-            near = np.argsort(square, axis=1, kind="stable")[:, :k]
-            both = np.concatenate([best[who], np.take_along_axis(square, near, axis=1)], axis=1)
+            near, square = nearest_rows(vectors[rows], queries[who], ids[rows] == query_ids[who][:, None], k)
+            both = np.concatenate([best[who], square], axis=1)
             row = np.concatenate([best_row[who], rows[near]], axis=1)
             first = np.lexsort((row, both), axis=1)[:, :k]
             best[who], best_row[who] = np.take_along_axis(both, first, axis=1), np.take_along_axis(row, first, axis=1)
         at, step = at + step, step * 2
         if at < len(leaves):
             ahead, worst = reach[open_, order[open_, at]], best[open_, -1]
-            ratio = np.where(worst > 0, ahead / np.maximum(worst, 1e-300), np.where(ahead > 0, np.inf, 0.0))
+            ratio = np.where(worst > 0, np.minimum(ahead, 1e20 * worst) / np.maximum(worst, 1e-280), np.where(ahead > 0, np.inf, 0.0))
             open_ = open_[~(chi_square_cdf(np.where(np.isfinite(worst), ratio, 0.0), projected) >= confidence)]
     q, c = np.nonzero(np.isfinite(best))
     r = best_row[q, c]
