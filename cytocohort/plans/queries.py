@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cytocohort.operators.distribution import exact_distribution
 from cytocohort.operators import (
-    boxstats, checks, cleaning, cohorts, effects, longitudinal, master, merges, normalize, odds, predictor, ranktest,
+    boxstats, checks, cleaning, cohorts, effects, longitudinal, master, merges, normalize, odds, pooled, predictor,
+    ranktest,
 )
 from cytocohort.plans import analysis, loading, merging, upkeep
 from cytocohort.schema import SHARE_COLUMNS
@@ -381,6 +382,13 @@ def responder_effect_sizes(spark, d):
     return effects.responder_effect_sizes(_responders(spark, d))
 
 
+def effect_across_projects(spark, d):
+    """The projects' own differences between the arms, pooled per population, and how far projects disagree."""
+    rows = _responders(spark, d).where("project IS NOT NULL AND percentage IS NOT NULL")
+    per_subject = rows.groupBy("subject", "population", "project", "response").agg(F.avg("percentage").alias("percentage"))
+    return pooled.effect_across_projects(per_subject)
+
+
 def _exact_groups(spark, d):
     obs = ranktest.tested(_responders(spark, d)).filter(F.col("project").isNotNull())
     cmp = ranktest.comparison(obs, ["project", "population"])

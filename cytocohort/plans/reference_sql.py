@@ -671,6 +671,39 @@ subject_obs AS (
   WHERE percentage IS NOT NULL AND population IN ({_POP_LIST}) GROUP BY subject, population
 ),""")
 
+EFFECT_ACROSS_PROJECTS = f"""WITH {_MASTER},
+obs AS (
+  SELECT subject, population, project, response, avg(percentage) AS x FROM responders
+  WHERE percentage IS NOT NULL AND project IS NOT NULL AND population IN ({_POP_LIST}) GROUP BY ALL
+),
+arms AS (SELECT *, avg(x) OVER (PARTITION BY population, project, response) AS mean FROM obs),
+projects AS (
+  SELECT population, project, count(*) FILTER (WHERE response = 'yes') AS n1, count(*) FILTER (WHERE response = 'no') AS n2,
+         avg(x) FILTER (WHERE response = 'yes') - avg(x) FILTER (WHERE response = 'no') AS d, sum((x - mean) ** 2) AS within
+  FROM arms GROUP BY population, project HAVING n1 > 0 AND n2 > 0
+),
+noise AS (
+  SELECT population, count(*) AS k, sum(n1 + n2) AS n,
+         CASE WHEN sum(n1 + n2) > 2 * count(*) AND sum(within) > 0 THEN sum(within) / (sum(n1 + n2) - 2 * count(*)) END AS r
+  FROM projects GROUP BY population
+),
+weighed AS (SELECT *, r * (1.0::DOUBLE / n1 + 1.0::DOUBLE / n2) AS v, 1 / v AS w FROM projects JOIN noise USING (population)),
+fixed AS (SELECT *, sum(w * d) OVER p / sum(w) OVER p AS m, sum(w) OVER p AS sw, sum(w * w) OVER p AS sw2 FROM weighed
+          WINDOW p AS (PARTITION BY population)),
+spread AS (
+  SELECT population, CASE WHEN any_value(r) IS NULL THEN NULL WHEN any_value(k) = 1 THEN 0
+         ELSE greatest(0, (sum(w * (d - m) ** 2) - any_value(k) + 1) / (any_value(sw) - any_value(sw2) / any_value(sw))) END AS t
+  FROM fixed GROUP BY population
+),
+pooled AS (
+  SELECT population, any_value(k) AS n_projects, any_value(n)::BIGINT AS n_subjects, sum(d / (v + t)) / sum(1 / (v + t)) AS diff_pct,
+         1.959964::DOUBLE / sqrt(sum(1 / (v + t))) AS half, sqrt(any_value(t)) AS between_sd
+  FROM weighed JOIN spread USING (population) GROUP BY population
+)
+SELECT population, n_projects, n_subjects, diff_pct, diff_pct - half AS ci_low, diff_pct + half AS ci_high, between_sd
+FROM pooled ORDER BY {_POP_ORDER}
+"""
+
 # All differences between a responder and a non-responder, sorted: fine for small tables only.
 RESPONDER_EFFECT_SIZES = f"""WITH {_MASTER},
 obs AS (SELECT population, response, percentage FROM responders
@@ -861,6 +894,7 @@ BY_QUERY = {
     "responder_stats_subject_level": RESPONDER_STATS_SUBJECT_LEVEL,
     "responder_stats_current": RESPONDER_STATS_CURRENT,
     "stream_responder_stats": STREAM_RESPONDER_STATS,
+    "effect_across_projects": EFFECT_ACROSS_PROJECTS,
     "responder_effect_sizes": RESPONDER_EFFECT_SIZES,
     "mwu_p_exact": MWU_P_EXACT,
     "responder_change_stats": RESPONDER_CHANGE_STATS,

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cytocohort.operators import effects, history, merges, odds
+from cytocohort.operators import effects, history, merges, odds, pooled
 
 OBS = "project string, population string, response string, percentage double"
 
@@ -56,6 +56,21 @@ def test_effect_sizes_without_rows(spark):
     assert effects.responder_effect_sizes(spark.createDataFrame([], OBS)).collect() == []
 
 
+def test_pooled_differences_of_hand_written_projects(spark):
+    rows = [("b_cell", "p", "yes", 3.0), ("b_cell", "p", "yes", 5.0), ("b_cell", "p", "no", 1.0), ("b_cell", "p", "no", 2.0),
+            ("b_cell", "lone", "yes", 9.0), ("b_cell", None, "no", 9.0), ("b_cell", "p", "no", None),
+            # One subject per arm leaves nothing to estimate the noise from, and equal subjects none to find.
+            ("monocyte", "p", "yes", 3.0), ("monocyte", "p", "no", 1.0),
+            *[("nk_cell", p, r, v) for p in "pq" for r, v in (("yes", 2.0), ("yes", 2.0), ("no", 1.0))]]
+    obs = spark.createDataFrame(rows, "population string, project string, response string, percentage double")
+    got = {r.population: tuple(r)[1:] for r in pooled.effect_across_projects(obs).collect()}
+    # Squared deviations 2 and 0.5 over two degrees of freedom: a variance of 1.25 for a difference of 2.5.
+    half = 1.959964 * math.sqrt(1.25)
+    assert got == {"b_cell": (1, 4, 2.5, pytest.approx(2.5 - half), pytest.approx(2.5 + half), 0.0),
+                   "monocyte": (1, 2, None, None, None, None), "nk_cell": (2, 6, None, None, None, None)}
+    assert pooled.effect_across_projects(obs.limit(0)).count() == 0
+
+
 def newton(x, y):
     x = np.column_stack([np.ones(len(x)), x])
     b = np.zeros(x.shape[1])
