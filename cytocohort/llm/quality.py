@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CALIBRATION_ROWS = 20_000
 ASIDE = 0
 ROUNDS = 3
-FIRST_STEPS, STEPS = 6, 3
+STEPS = 7
 SHARE_PER_ROUND = 0.05
 # Log odds of a probability of 0.95, and steps of the search for thresholds above it.
 SURE, FINEST, BINS = 2.944, 0.05, 600
@@ -252,7 +252,9 @@ def _trained(table: DataFrame, rounds: int, calibration_rows: int) -> Calibrated
         return None
     views = CoTrained(table)
     for i in range(rounds + 1):
-        for _ in range(STEPS if i else FIRST_STEPS):
+        # From zero, as steps from an earlier fit of other labels may overshoot.
+        views.betas = [np.zeros_like(beta) for beta in views.betas]
+        for _ in range(STEPS):
             views.step(table)
         if i < rounds:
             views.teach(table)
