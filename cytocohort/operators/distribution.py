@@ -38,7 +38,9 @@ def exact_distribution(groups: DataFrame, keys: list[str], chunk: int = CHUNK) -
     chunks = groups.select(
         *keys, "n_responders", "n_non_responders",
         F.explode(F.sequence(F.lit(0).cast("bigint"), (top / F.lit(chunk)).cast("bigint"))).alias("chunk_id"),
-    ).repartition("chunk_id", *keys)
+    )
+    # A stated number of partitions: the rows are small, so Spark would merge them into one task.
+    chunks = chunks.repartition(int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")), "chunk_id", *keys)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
