@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cytocohort.schema import EXPORT_FIELDS
@@ -25,15 +27,20 @@ def export_lines(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _literal(path: str) -> str:
+    """A path whose brackets, braces and other signs Spark does not read as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files below ``path`` by the text of their first line."""
-    first = (spark.read.option("recursiveFileLookup", True).text(path).select(F.col("_metadata.file_path").alias("file"), "value",
+    first = (spark.read.option("recursiveFileLookup", True).text(_literal(path)).select(F.col("_metadata.file_path").alias("file"), "value",
                                           F.col("_metadata.file_block_start").alias("block"),
                                           F.monotonically_increasing_id().alias("pos"))
              .where("block = 0").groupBy("file").agg(F.min_by("value", "pos").alias("header")))
     found: dict[str, list[str]] = {}
     for row in sorted(first.collect()):
-        found.setdefault(row["header"], []).append(unquote(row["file"]))
+        found.setdefault(row["header"], []).append(_literal(unquote(row["file"])))
     return found
 
 
@@ -51,15 +58,22 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"export input not found: {path}")
-    reader = (spark.read.option("recursiveFileLookup", True).option("header", True).option("escape", '"').option("multiLine", multi_line)
+    make_reader = lambda: (spark.read.option("recursiveFileLookup", True).option("header", True).option("escape", '"').option("multiLine", multi_line)
               .option("inferSchema", False).option("mode", "PERMISSIVE").option("emptyValue", ""))
+    reader = make_reader()
     # Spark gives one header to all files of a read, so files are read by header. Lines inside one
     # task come in file order, and the id grows by one per line within a task, so a line's place in
     # its split is its id minus the split's first id. Parsed once into a Parquet stage; extra
     # columns are ignored and may have any header text.
     parts = []
     for header, files in _headers(spark, path).items():
-        raw = reader.csv(files)
+        if multi_line and any("\\" in f for f in files):
+            # To find the columns of such files, Spark would read their names as patterns again.
+            columns = reader.option("multiLine", False).csv(files).columns
+            raw = reader.option("multiLine", True).schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(files)
+            reader = make_reader()
+        else:
+            raw = reader.csv(files)
         missing = [c for c in EXPORT_FIELDS if c not in raw.columns]
         if missing:
             raise ValueError(f"{files[0]} has no column {', '.join(missing)}; its header is {header!r}")

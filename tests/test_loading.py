@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cytocohort.plans import loading, queries
@@ -77,3 +79,12 @@ def test_merge_jobs_write_tables_and_quarantines(spark, scratch, sf001):
     c = merging.write_count_merge(spark, counts, feed, samples, f"{scratch}/counts")
     assert c.read("cell_counts").count() == merges.merge_count_feed(counts, feed, samples).count()
     assert c.read("count_rejects").count() == merges.count_feed_rejects(feed, samples).count()
+
+
+def test_csv_files_with_pattern_signs_in_their_names(spark, scratch):
+    os.makedirs(f"{scratch}/day {{1}}")
+    for i, name in enumerate(("export[1].csv", "export*.csv")):
+        with open(f"{scratch}/day {{1}}/{name}", "w") as file:
+            file.write(",".join(EXPORT_FIELDS) + "\n" + ",".join(f"{i}" for _ in EXPORT_FIELDS) + "\n")
+    store = loading.load_csv(spark, f"{scratch}/day {{1}}", f"{scratch}/store")
+    assert {r.sample_id for r in store.read("samples").collect()} == {"0", "1"}
