@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cytocohort.operators.distribution import exact_distribution
 from cytocohort.operators import (
-    boxstats, checks, cleaning, cohorts, effects, longitudinal, master, merges, normalize, odds, pooled, predictor,
-    ranktest,
+    boxstats, checks, cleaning, cohorts, effects, joint, longitudinal, master, merges, normalize, odds, pooled, predictor,
+    ranktest, trajectories,
 )
 from cytocohort.plans import analysis, loading, merging, upkeep
 from cytocohort.schema import SHARE_COLUMNS
@@ -377,6 +377,11 @@ def responder_stats_subject_level(spark, d):
     return ranktest.responder_stats(obs)
 
 
+def joint_responder_test(spark, d):
+    """The rank test of all tested populations together, on one mean share per subject."""
+    return joint.joint_responder_test(ranktest.subject_observations(ranktest.tested(_responders(spark, d))))
+
+
 def responder_effect_sizes(spark, d):
     """How far responders' shares lie above non-responders' per population, with a 95% interval."""
     return effects.responder_effect_sizes(_responders(spark, d))
@@ -569,6 +574,11 @@ def share_change_from_baseline(spark, d):
     return longitudinal.share_change_from_baseline(_cohort(spark, d))
 
 
+def share_trajectories(spark, d):
+    """How fast each population's share changes during treatment in each arm, samples of one subject being related."""
+    return trajectories.share_trajectories(_responders(spark, d))
+
+
 def responder_change_stats(spark, d):
     """The responder comparison per timepoint on the change of share from baseline."""
     changes = longitudinal.share_change_from_baseline(_responders(spark, d))
