@@ -43,7 +43,8 @@ SCRAMBLE = 0x9E3779B97F4A7C15
 RESTORE = pow(SCRAMBLE, -1, 2**64)
 
 WORD_COLUMNS = (("hash", np.uint64), ("count", np.uint64), ("before", np.uint32), ("backoff", np.float32))
-PAIR_COLUMNS = (("pair", np.uint64), ("count", np.uint32))
+# As wide as 32-bit whole numbers, but without their limit; exact up to 2**24 and to seven digits beyond.
+PAIR_COLUMNS = (("pair", np.uint64), ("count", np.float32))
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -84,6 +85,11 @@ def _merged(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
                       np.frombuffer(b"".join(group["counts"]), np.uint32).astype(np.uint64))
 
 
+def _dealt(parts: DataFrame, key: str, shards: int) -> DataFrame:
+    """``parts`` dealt to tasks by shard; their number grows with the shards, so that no task gets ever more of them."""
+    return parts.repartition(2 * shards, key)
+
+
 def _save(folder: str, arrays: list[np.ndarray]) -> str:
     """Write arrays one after another to a new file; only names in a manifest are ever read."""
     files, root = shared(folder)
@@ -219,7 +225,7 @@ def train(texts: DataFrame, min_pair: int = MIN_PAIR) -> Model:
                              "total": [int(counts.sum())]})
 
     packed = "shard long, keys binary, counts binary"
-    listed = materialize(texts.select("text").mapInPandas(words, packed).groupBy("shard").applyInPandas(
+    listed = materialize(_dealt(texts.select("text").mapInPandas(words, packed), "shard", shards).groupBy("shard").applyInPandas(
         save_words, "shard long, file string, size long, total long"), "word-files").orderBy("shard").collect()
     vocabulary = SortedShards(folder, WORD_COLUMNS[:2], [(r["shard"], r["file"], r["size"]) for r in listed], shards)
     tokens, distinct = sum(r["total"] for r in listed), int(vocabulary.starts[-1])
@@ -241,7 +247,7 @@ def train(texts: DataFrame, min_pair: int = MIN_PAIR) -> Model:
     def save_pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _merged(group)
         kept = counts >= min_pair
-        name = _save(folder, [keys[kept], counts[kept].astype(np.uint32)])
+        name = _save(folder, [keys[kept], counts[kept].astype(np.float32)])
         own = keys * np.uint64(RESTORE)
         earlier, later = (own >> np.uint64(32)).astype(np.int64), (own & np.uint64(2**32 - 1)).astype(np.int64)
         kinds = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
@@ -255,7 +261,7 @@ def train(texts: DataFrame, min_pair: int = MIN_PAIR) -> Model:
                 for t, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
         return pd.DataFrame(out, columns=["target", "shard", "file", "size", "kinds", "spots", "numbers"], dtype=object)
 
-    merged = materialize(texts.select("text").mapInPandas(pairs, packed).groupBy("shard").applyInPandas(
+    merged = materialize(_dealt(texts.select("text").mapInPandas(pairs, packed), "shard", shards).groupBy("shard").applyInPandas(
         save_pairs, "target long, shard long, file string, size long, kinds array<long>, spots binary, numbers binary"), "pair-files")
     listed = merged.where("target = -1").select("shard", "file", "size", "kinds").orderBy("shard").collect()
     kinds = np.array([r["kinds"] for r in listed] or [[0] * 5]).sum(axis=0)
@@ -277,7 +283,8 @@ def train(texts: DataFrame, min_pair: int = MIN_PAIR) -> Model:
         return pd.DataFrame({"shard": [key[0]], "file": [name], "size": [len(table)],
                              "kinds": [np.bincount(np.minimum(table[:, 3], 5), minlength=6)[1:].tolist()]})
 
-    final = materialize(merged.where("target >= 0").select("target", "spots", "numbers").groupBy("target").applyInPandas(
+    parts = merged.where("target >= 0").select("target", "spots", "numbers")
+    final = materialize(_dealt(parts, "target", shards).groupBy("target").applyInPandas(
         save_backoffs, "shard long, file string, size long, kinds array<long>"), "model-files").orderBy("shard").collect()
     lower = np.array([r["kinds"] for r in final] or [[0] * 5]).sum(axis=0)
     word_discount = discounts(lower[:4].tolist())
