@@ -131,5 +131,8 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
     sized = materialize(_with_keys(docs.select("doc_id", "source", "text"))
                         .select("mix_source", "mix_size", "mix_spot"), "mix-sizes")
     plan = mixing_plan(sized, **settings).select("mix_source", "mix_rounds", "mix_threshold")
-    taken = _with_keys(docs).join(plan, "mix_source").withColumn("mix_times", _times()).where("mix_times > 0")
-    return taken.withColumn("mix_times", F.explode(F.sequence(F.lit(1), F.col("mix_times").cast("int")))).select(docs.columns)
+    # Rows travel as one value, so that columns named like those added here keep what they hold.
+    whole = _with_keys(docs.select(F.struct("*").alias("mix_row"), "doc_id", "source", "text"))
+    taken = (whole.select("mix_row", "mix_source", "mix_size", "mix_spot").join(plan, "mix_source")
+             .withColumn("mix_times", _times()).where("mix_times > 0"))
+    return taken.select("mix_row", F.explode(F.sequence(F.lit(1), F.col("mix_times").cast("int")))).select("mix_row.*")
