@@ -102,7 +102,8 @@ def _largest_by_draws(ranks: DataFrame, names: list[str], scale: np.ndarray, cho
         sums = rank_sums_of_draws(own_ranks, taken, np.random.default_rng([SEED, part]))
         return pd.DataFrame({"draw": np.arange(DRAWS), **dict(zip(names, sums))})
 
-    sums = dealt.groupBy("part").applyInPandas(draw, "draw long, " + ", ".join(f"{c} double" for c in names))
+    # Slices are small, and without a stated number Spark would merge them into one task.
+    sums = dealt.repartition(slices, "part").groupBy("part").applyInPandas(draw, "draw long, " + ", ".join(f"{c} double" for c in names))
     each = sums.groupBy("draw").agg(*[F.sum(c).alias(c) for c in names])
     largest = F.greatest(*[F.abs(F.col(c)) * float(s) for c, s in zip(names, scale)], F.lit(0.0))
     hits = each.select(largest.alias("z")).agg(*[F.count_if(F.col("z") >= float(z) - REACHED) for z in own]).first()
