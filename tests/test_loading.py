@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cytocohort.operators import quarantine
 from cytocohort.plans import loading, queries
 from cytocohort.schema import EXPORT_FIELDS
 from cytocohort.session import materialize
@@ -88,3 +89,24 @@ def test_csv_files_with_pattern_signs_in_their_names(spark, scratch):
             file.write(",".join(EXPORT_FIELDS) + "\n" + ",".join(f"{i}" for _ in EXPORT_FIELDS) + "\n")
     store = loading.load_csv(spark, f"{scratch}/day {{1}}", f"{scratch}/store")
     assert {r.sample_id for r in store.read("samples").collect()} == {"0", "1"}
+
+
+def joins(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_few_repeated_samples_do_not_shuffle_the_lines(spark, scratch, data_root, monkeypatch):
+    lines = queries.lines(spark, f"{data_root}/sf0.001")
+    lines.select(*EXPORT_FIELDS).write.option("header", True).option("escape", '"').csv(f"{scratch}/export")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        near = quarantine.with_reasons(lines)
+        assert joins(near) == joins(exports.read_export_csv(spark, f"{scratch}/export")) == 0
+        monkeypatch.setattr(quarantine, "LOOKED_UP", -1)
+        far = quarantine.with_reasons(lines)
+        assert joins(far) == 1
+        assert near.where("duplicate_sample").count() and sorted(map(str, near.collect())) == sorted(map(str, far.collect()))
+    finally:
+        spark.conf.set(limit, before)
