@@ -110,3 +110,13 @@ def test_few_repeated_samples_do_not_shuffle_the_lines(spark, scratch, data_root
         assert near.where("duplicate_sample").count() and sorted(map(str, near.collect())) == sorted(map(str, far.collect()))
     finally:
         spark.conf.set(limit, before)
+
+
+def test_a_first_run_takes_all_files_without_a_join(spark, scratch, data_root, monkeypatch):
+    raw = queries.raw_lines(spark, f"{data_root}/sf0.001")
+    job = loading.IncrementalLoad(spark, scratch)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(raw), "join", None)
+        job.run(raw, publish=False)
+    assert job.applied_lines().count() == raw.count()
+    assert job.loaded_files().count() == raw.select("batch_file").distinct().count()
