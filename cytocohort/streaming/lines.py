@@ -32,7 +32,7 @@ class LineStream:
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         def append(batch: DataFrame, epoch: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.root}/lines/epoch={epoch}")
+            batch.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root}/lines/epoch={epoch}")
             if self.publish_each_batch:
                 self.publish()
 
